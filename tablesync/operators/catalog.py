@@ -53,23 +53,24 @@ def table_info(spark: SparkSession, table: str) -> TableInfo:
     )
 
 
-class static_partition_overwrite:
-    """Run a block with static partition overwrite, restoring the session's mode after.
+class partition_overwrite:
+    """Run a block with the given partition overwrite mode, restoring the session's after.
 
-    In static mode an ``INSERT OVERWRITE`` replaces exactly the partitions its
-    ``PARTITION`` clause names (all of them when there is none), and also removes
-    them from the catalog.
+    In ``static`` mode an ``INSERT OVERWRITE`` replaces exactly the partitions its
+    ``PARTITION`` clause names (all of them when there is none) and removes them from
+    the catalog; in ``dynamic`` mode it replaces only the partitions it writes rows to.
     """
 
     KEY = "spark.sql.sources.partitionOverwriteMode"
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, mode: str):
         self.spark = spark
+        self.mode = mode
         self.previous = None
 
     def __enter__(self):
         self.previous = self.spark.conf.get(self.KEY, None)
-        self.spark.conf.set(self.KEY, "static")
+        self.spark.conf.set(self.KEY, self.mode)
         return self
 
     def __exit__(self, *exc):
@@ -78,3 +79,7 @@ class static_partition_overwrite:
         else:
             self.spark.conf.set(self.KEY, self.previous)
         return False
+
+
+def static_partition_overwrite(spark: SparkSession) -> partition_overwrite:
+    return partition_overwrite(spark, "static")
