@@ -94,10 +94,15 @@ def resolve_jobs(
     return with_spec(rows).select(*IDENTITY_COLUMNS, "layout", "date_column", "keys")
 
 
-def mask_credentials(control: DataFrame) -> DataFrame:
-    """The control table with each non-NULL password replaced by ``****``."""
+def masked_control_columns() -> list[Column]:
+    """The twelve control columns with each non-NULL password replaced by ``****``."""
     masked = F.when(F.col("msl_passwd").isNotNull(), F.lit("****")).cast("string")
-    return control.select(*[masked.alias(c) if c == "msl_passwd" else F.col(c) for c in CONTROL_COLUMNS])
+    return [masked.alias(c) if c == "msl_passwd" else F.col(c) for c in CONTROL_COLUMNS]
+
+
+def mask_credentials(control: DataFrame) -> DataFrame:
+    """The control table with each non-NULL password replaced by ``****``, repeats kept."""
+    return control.select(*masked_control_columns())
 
 
 def latest_source_columns(snapshots: DataFrame) -> DataFrame:

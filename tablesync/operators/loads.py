@@ -134,8 +134,8 @@ def backfill_dates(
     first = F.greatest(F.to_date(F.col(since_column)), F.lit(lo))
     days = F.sequence(first, F.lit(hi))
     exploded = source.where(F.to_date(F.col(since_column)) <= F.lit(hi)).withColumn(
-        date_column, F.explode(days).cast("string")
-    )
+        date_column, F.explode(days)
+    ).withColumn(date_column, F.col(date_column).cast("string"))
     info = table_info(spark, target)
     staging = stage_batch(conform(exploded, info.schema), target)
     staged = spark.table(staging)

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablesync.operators.catalog import table_info
 from tablesync.operators.jobs import JobSpec
@@ -149,3 +150,56 @@ def sync_table(
     if staging is not None:
         drop_table(spark, staging)
     return result
+
+
+RESULT_SCHEMA = (
+    "msl_dbase string, msl_table string, hv_dbase string, hv_table string, status string, "
+    "rows_written bigint, partitions_written bigint"
+)
+
+
+def sync_all(
+    spark: SparkSession,
+    control: DataFrame,
+    snapshots: DataFrame,
+    source_for,
+    load_date,
+    *,
+    target_for=None,
+    ledger: str | None = None,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """Run every distinct control row in one session and report what happened to each.
+
+    All rows are validated first; invalid ones are written, credentials masked, with
+    their reasons to ``quarantine`` and reported ``rejected``. Each valid row is copied
+    as :func:`sync_table` does; a source that cannot be read or a write that fails is
+    reported ``failed`` and leaves its target and the ledger untouched (the lineage of
+    a job is appended only after its write). ``source_for(db, table)`` returns the
+    source DataFrame; ``target_for(db, table)`` the catalog table to write.
+    Error messages are never reported, since they may quote connection details.
+    """
+    from tablesync.operators.jobs import IDENTITY_COLUMNS, masked_control_columns, validate_jobs
+
+    checked = validate_jobs(control, snapshots)
+    if quarantine:
+        bad = checked.where(~F.col("valid"))
+        masked = bad.select(*masked_control_columns(), "reasons")
+        writer = masked.write.format("parquet")
+        (writer.insertInto(quarantine) if spark.catalog.tableExists(quarantine) else writer.saveAsTable(quarantine))
+    plan = checked.select(*IDENTITY_COLUMNS, "valid", "layout", "date_column", "source_keys").collect()
+    results = []
+    for row in plan:
+        ident = tuple(row[c] for c in IDENTITY_COLUMNS)
+        if not row["valid"]:
+            results.append(ident + ("rejected", 0, 0))
+            continue
+        spec = JobSpec.from_row(row)
+        try:
+            source = source_for(spec.source_db, spec.source_table)
+            target = target_for(spec.target_db, spec.target_table) if target_for else spec.target_name
+            result = sync_table(spark, source, spec, load_date, target=target, ledger=ledger, with_counts=True)
+            results.append(ident + ("ok", result.rows_written, result.partitions_written))
+        except Exception:
+            results.append(ident + ("failed", 0, 0))
+    return spark.createDataFrame(results, RESULT_SCHEMA)

@@ -117,3 +117,10 @@ def cap_files(df: DataFrame, max_files: int, keys: Sequence[str] = ()) -> DataFr
     if not cols:
         return df.repartition(max_files, salt)
     return df.repartition(*[F.col(c) for c in cols], salt)
+
+
+def count_partitions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows per partition tuple (NULL and '' merged), with its lineage label."""
+    cols = resolve_columns(df, keys)
+    counts = df.groupBy(*[blank_to_null(F.col(c)).alias(c) for c in cols]).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.withColumn("label", partition_label(cols))
