@@ -9,6 +9,20 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder named by the session's ``spark.checkpoint.dir``.
+
+    The Spark context is pointed at it when it has no checkpoint folder yet, so
+    ``DataFrame.checkpoint`` writes there; an error when the session names none.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
 def quote(identifier: str) -> str:
     """Back-quote each part of a possibly qualified identifier."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in identifier.split("."))

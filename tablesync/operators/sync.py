@@ -102,24 +102,28 @@ def sync_table(
             raise ValueError("a dated layout needs the run's load date")
         batch = stamp_load_date(batch, load_date, spec.date_column)
     keys = check_keys(batch, spec.keys)
-    if max_files:
-        batch = cap_files(batch, max_files, keys)
+    # A file cap arranges the rows of the final write itself; otherwise partitioned
+    # writes are rebalanced on their keys.
+    spread = not max_files
+
+    def arranged(df: DataFrame) -> DataFrame:
+        return cap_files(df, max_files, keys) if max_files else df
 
     staging = None
     if not spark.catalog.tableExists(target):
-        create_table(batch, target, keys)
+        create_table(arranged(batch), target, keys, rebalance=spread)
         written, action = spark.table(target), "create"
     else:
         info = table_info(spark, target)
         drift = compare_schemas(batch, info.schema, info.partition_columns, keys)
         if not spec.dated:
             if drift.any:
-                rebuild_table(batch, target, keys)
+                rebuild_table(arranged(batch), target, keys, rebalance=spread)
                 written, action = spark.table(target), "rebuild"
             else:
                 staging = stage_batch(batch, target)
                 written = spark.table(staging)
-                overwrite_table(spark, written, target)
+                overwrite_table(spark, arranged(written), target, rebalance=spread)
                 action = "reload"
         else:
             if drift.type_changes or drift.keys_changed:

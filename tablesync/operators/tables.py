@@ -35,17 +35,31 @@ def check_keys(df: DataFrame, keys: Sequence[str]) -> list[str]:
     return cols
 
 
-def create_table(df: DataFrame, target: str, keys: Sequence[str] = ()) -> None:
+def spread_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rebalance a batch on its partition keys before a partitioned write.
+
+    Without it every task writes a file into every partition it holds rows of. With it,
+    adaptive execution gathers each partition's rows into few tasks, splits partitions
+    that are too large (a hot key) and merges small ones, so files come out near the
+    advisory size.
+    """
+    return df.hint("rebalance", *keys) if keys else df
+
+
+def create_table(df: DataFrame, target: str, keys: Sequence[str] = (), *, rebalance: bool = True) -> None:
     """Create ``target`` from a batch, partitioned by ``keys`` in order (none: flat).
 
     Key columns move last; NULL and '' keys land in the default partition. An existing
-    target is an error and stays as it was.
+    target is an error and stays as it was. ``rebalance=False`` keeps the batch's own
+    distribution (for a batch already arranged with :func:`cap_files`).
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(target):
         raise TableExistsError(f"table {target} already exists")
     cols = check_keys(df, keys)
     batch = merge_blank_keys(df, cols) if cols else df
+    if rebalance:
+        batch = spread_by_keys(batch, cols)
     writer = _writer(batch).mode("errorifexists")
     if cols:
         writer = writer.partitionBy(*cols)
@@ -63,7 +77,7 @@ def drop_table(spark: SparkSession, table: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
 
 
-def overwrite_table(spark: SparkSession, batch: DataFrame, target: str) -> None:
+def overwrite_table(spark: SparkSession, batch: DataFrame, target: str, *, rebalance: bool = True) -> None:
     """Replace every row and partition of ``target`` with ``batch``, keeping its definition.
 
     Partitions missing from the batch disappear from storage and catalog; an empty batch
@@ -71,6 +85,8 @@ def overwrite_table(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """
     info = table_info(spark, target)
     rows = conform(merge_blank_keys(batch, info.partition_columns), info.schema)
+    if rebalance:
+        rows = spread_by_keys(rows, info.partition_columns)
     view = f"tablesync_batch_{uuid.uuid4().hex}"
     rows.createOrReplaceTempView(view)
     with static_partition_overwrite(spark):
@@ -78,7 +94,9 @@ def overwrite_table(spark: SparkSession, batch: DataFrame, target: str) -> None:
     spark.catalog.dropTempView(view)
 
 
-def overwrite_date(spark: SparkSession, batch: DataFrame, target: str, date_column: str, load_date) -> None:
+def overwrite_date(
+    spark: SparkSession, batch: DataFrame, target: str, date_column: str, load_date, *, rebalance: bool = True
+) -> None:
     """Replace exactly one load date of a table partitioned by the date (and maybe more keys).
 
     Other dates stay. The batch's date column, if present, must hold that date only.
@@ -90,6 +108,8 @@ def overwrite_date(spark: SparkSession, batch: DataFrame, target: str, date_colu
     date_name = info.partition_columns[0]
     rows = conform(merge_blank_keys(batch.drop(date_name), info.partition_columns[1:]),
                    _without(info.schema, date_name))
+    if rebalance:
+        rows = spread_by_keys(rows, info.partition_columns[1:])
     view = f"tablesync_batch_{uuid.uuid4().hex}"
     rows.createOrReplaceTempView(view)
     spec = ", ".join([f"{quote(date_name)} = '{day}'"] + [quote(c) for c in info.partition_columns[1:]])
@@ -104,7 +124,7 @@ def _without(schema, name):
     return StructType([f for f in schema.fields if f.name.lower() != name.lower()])
 
 
-def rebuild_table(df: DataFrame, target: str, keys: Sequence[str] = ()) -> str:
+def rebuild_table(df: DataFrame, target: str, keys: Sequence[str] = (), *, rebalance: bool = True) -> str:
     """Replace ``target`` by a table built from the batch, with the batch's schema.
 
     The replacement is written completely under a fresh name before the old table is
@@ -112,7 +132,7 @@ def rebuild_table(df: DataFrame, target: str, keys: Sequence[str] = ()) -> str:
     """
     spark = df.sparkSession
     replacement = sibling_name(target, "rebuild")
-    create_table(df, replacement, keys)
+    create_table(df, replacement, keys, rebalance=rebalance)
     drop_table(spark, target)
     spark.sql(f"ALTER TABLE {quote(replacement)} RENAME TO {quote(target)}")
     if keys:

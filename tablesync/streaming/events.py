@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablesync.operators.catalog import checkpoint_dir
 from tablesync.operators.tables import create_table
 from tablesync.operators.transforms import conform
 
@@ -23,10 +24,7 @@ COMMIT_SCHEMA = "batch_id long, state string"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return root.rstrip("/")
+    return checkpoint_dir(spark)
 
 
 class ExactlyOnceAppend:
