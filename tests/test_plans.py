@@ -1,4 +1,4 @@
-"""Report jobs against independent DuckDB statements of their results."""
+"""Report jobs against independent DuckDB statements of their expected results."""
 
 import datetime as dt
 import math
@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from tablesync.plans import events, jobs, ledger
-from tablesync.plans import reference_sql as ref
+from tablesync.plans import expected_sql as ref
 
 CASES = [
     (jobs.job_spec_lookup, ref.JOB_SPECS_SQL),
