@@ -84,7 +84,7 @@ def folders(data_dir):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, job, sql):
     for folder in folders(data_dir):
         con = duckdb.connect()
         for t in TABLES:
