@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.operators.catalog import table_info
+from tablesync.operators.catalog import quote, table_info
 from tablesync.operators.jobs import JobSpec
 from tablesync.operators.lineage import append_lineage, lineage_rows
 from tablesync.operators.tables import (
@@ -35,7 +35,7 @@ from tablesync.operators.tables import (
     rebuild_table,
     stage_batch,
 )
-from tablesync.operators.transforms import cap_files, stamp_load_date
+from tablesync.operators.transforms import cap_files, load_date_text, stamp_load_date
 
 
 class SchemaDriftError(RuntimeError):
@@ -64,6 +64,12 @@ def compare_schemas(batch: DataFrame, target_schema, target_keys: Sequence[str],
     return Drift(new, changed, keys_changed)
 
 
+def partition_exists(spark: SparkSession, target: str, date_column: str, day: str) -> bool:
+    """Whether the catalog lists any partition of ``target`` for the given load date."""
+    listing = spark.sql(f"SHOW PARTITIONS {quote(target)} PARTITION ({quote(date_column)} = :d)", args={"d": day})
+    return bool(listing.take(1))
+
+
 @dataclass
 class SyncResult:
     action: str
@@ -131,17 +137,27 @@ def sync_table(
                     f"{target}: changed types {list(drift.type_changes)} or keys; "
                     "a dated target keeps its history and is left unchanged"
                 )
-            staging = stage_batch(batch, target)
-            written = spark.table(staging)
+            day = load_date_text(load_date)
+            # A new date needs no staging: its partition does not exist yet, and an
+            # aborted write commits nothing. A rerun of a date, a schema change or a
+            # reload without history replaces data, so the batch is staged first.
+            direct = keep_history and not drift.new_columns and not partition_exists(spark, target, keys[0], day)
+            written = None
+            if not direct:
+                staging = stage_batch(batch, target)
+                written = spark.table(staging)
             if drift.new_columns:
                 add_columns(spark, target, written)
                 action = "add_columns"
             else:
                 action = "reload"
+            publish = arranged(batch if direct else written)
             if keep_history:
-                overwrite_date(spark, written, target, keys[0], load_date)
+                overwrite_date(spark, publish, target, keys[0], day, rebalance=spread)
             else:
-                overwrite_table(spark, written, target)
+                overwrite_table(spark, publish, target, rebalance=spread)
+            if direct:
+                written = spark.table(target).where(F.col(keys[0]) == F.lit(day))
     rows = lineage_rows(written, source_name, target_name, keys)
     result = SyncResult(action, target)
     if with_counts:

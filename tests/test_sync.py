@@ -179,3 +179,19 @@ def test_drop_and_register_partitions(spark, db):
     partitions.register_batch_partitions(spark, f"{db}.e", some)
     partitions.register_batch_partitions(spark, f"{db}.e", some)
     assert rows(spark.table(f"{db}.e")) == rows(some)
+
+
+def test_failed_read_on_a_new_date_leaves_target(spark, db):
+    sp = spec("date_columns", ["region"], "load_date")
+    run(spark, db, batch(spark, A), sp, D1)
+    before = rows(spark.table(f"{db}.people"))
+    parts = shown_partitions(spark, f"{db}.people")
+    bad = batch(spark, B).withColumn("id", F.when(F.col("id") == 5, F.raise_error(F.lit("lost"))).otherwise(F.col("id")))
+    with pytest.raises(Exception):
+        run(spark, db, bad, sp, D2)
+    assert rows(spark.table(f"{db}.people")) == before
+    assert shown_partitions(spark, f"{db}.people") == parts
+    assert spark.table(f"{db}.ledger").count() == 3
+    result = run(spark, db, batch(spark, B), sp, D2, with_counts=True)
+    assert (result.rows_written, result.partitions_written) == (3, 3)
+    assert not [t for t in spark.catalog.listTables(db) if "__staging_" in t.name]
