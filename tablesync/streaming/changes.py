@@ -1,12 +1,18 @@
 """Apply a change log as a stream to keep a current table, with restartable progress.
 
-Each micro-batch produces a new version of the state: the previous version with the
-batch's events applied. A version is a managed table named after its batch id, written
-in full before a view of the target's name is pointed at it, so readers always see a
-complete version. Every state row keeps the ``log_pos`` of the last event applied to it;
-events at or below it are redeliveries and are skipped, even when the copies fall into
-different micro-batches. Rewriting a batch's version is idempotent, so a replay after a
-restart changes nothing. Versions made by this process are dropped once superseded.
+Plain Parquet has no in-place update, so the state is kept merge-on-read:
+
+* ``<target>__base``: the starting snapshot, written once;
+* ``<target>__changes``: partitioned by micro-batch id; batch ``b`` writes the new state
+  of just the keys it touches (tombstones for deleted keys) into partition ``b``;
+* ``<target>``: a view choosing, per key, the row of the latest batch, without tombstones.
+
+A micro-batch costs a read of the state filtered to its own keys and a write of those
+keys only. Replaying batch ``b`` after a restart recomputes it from the batches before
+``b`` and overwrites partition ``b``, so it is idempotent. Every state row keeps the
+``log_pos`` of the last event applied to it: events at or below it are redeliveries and
+are skipped, even when copies fall into different micro-batches, and a tombstone keeps
+a deleted key from coming back through an old event.
 """
 
 from __future__ import annotations
@@ -17,56 +23,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablesync.operators.catalog import quote
+from tablesync.operators.catalog import checkpoint_dir, quote, table_info
 from tablesync.operators.changes import MEMBER_CHANGED, apply_changes
 
 APPLIED = "__applied_log_pos"
 DELETED = "__deleted"
+BATCH = "__batch"
 
 
 class ChangeLogApplier:
-    """``foreachBatch`` handler keeping ``target`` (a view) at the latest applied state."""
+    """``foreachBatch`` handler keeping the view ``target`` at the latest applied state."""
 
     def __init__(self, spark: SparkSession, snapshot: DataFrame, target: str, key: str = "member_id",
                  changed: Sequence[str] = MEMBER_CHANGED):
-        self.spark = spark
         self.snapshot = snapshot
         self.target = target
         self.key = key
         self.changed = list(changed)
-        self.made: list[str] = []
-        self.previous_name: str | None = None
-
-    def version_name(self, batch_id: int) -> str:
-        return f"{self.target}__v{batch_id:08d}"
-
-    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        db, _, name = self.target.rpartition(".")
-        tables = spark.catalog.listTables(db) if db else spark.catalog.listTables()
-        prefix = f"{name}__v"
-        ids = sorted(int(t.name[len(prefix):]) for t in tables
-                     if t.name.startswith(prefix) and t.name[len(prefix):].isdigit()
-                     and int(t.name[len(prefix):]) < batch_id)
-        if not ids:
-            self.previous_name = None
-            return self.snapshot.withColumn(APPLIED, F.lit(None).cast("bigint")).withColumn(DELETED, F.lit(False))
-        self.previous_name = self.version_name(ids[-1])
-        return spark.table(self.previous_name)
+        self.columns = list(snapshot.columns)
+        self.base = f"{target}__base"
+        self.changes = f"{target}__changes"
+        self.ready = False
+        self.location: str | None = None
+
+    def ensure_tables(self, spark: SparkSession) -> None:
+        """Write the base once, create the empty changes table and the view."""
+        if self.ready:
+            return
+        if not spark.catalog.tableExists(self.base):
+            start = self.snapshot.withColumn(APPLIED, F.lit(None).cast("bigint")).withColumn(DELETED, F.lit(False))
+            start.write.format("parquet").saveAsTable(self.base)
+        if not spark.catalog.tableExists(self.changes):
+            empty = spark.table(self.base).where(F.lit(False)).withColumn(BATCH, F.lit(0).cast("bigint"))
+            empty.write.format("parquet").partitionBy(BATCH).saveAsTable(self.changes)
+        items = ", ".join(quote(c) for c in self.columns + [DELETED])
+        picked = ", ".join(f"s.{quote(c)} AS {quote(c)}" for c in self.columns)
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {quote(self.target)} AS SELECT {picked} FROM ("
+            f"SELECT max_by(struct({items}), {BATCH}) AS s FROM ("
+            f"SELECT *, CAST(-1 AS BIGINT) AS {BATCH} FROM {quote(self.base)} "
+            f"UNION ALL SELECT * FROM {quote(self.changes)}) GROUP BY {quote(self.key)}"
+            f") WHERE NOT s.{quote(DELETED)}"
+        )
+        self.ready = True
+
+    def state_of(self, spark: SparkSession, keys: DataFrame, before_batch: int) -> DataFrame:
+        """Latest state (tombstones included) of the given keys, from batches before one."""
+        base = spark.table(self.base).withColumn(BATCH, F.lit(-1).cast("bigint"))
+        rows = base.unionByName(spark.table(self.changes).where(F.col(BATCH) < before_batch))
+        rows = rows.join(keys, self.key, "left_semi")
+        latest = rows.groupBy(self.key).agg(
+            F.max_by(F.struct(*[c for c in rows.columns if c not in (self.key, BATCH)]), BATCH).alias("s")
+        )
+        return latest.select(self.key, *[F.col(f"s.{c}").alias(c) for c in self.columns + [APPLIED, DELETED]
+                                         if c != self.key])
 
     def next_state(self, state: DataFrame, batch: DataFrame) -> DataFrame:
-        """The state after a micro-batch: live rows, plus tombstones of deleted keys.
-
-        A tombstone keeps the position of the delete, so a later redelivery of an
-        earlier event cannot bring the key back.
-        """
+        """New state of the batch's keys: live rows, plus tombstones of deleted keys."""
         key = self.key
-        columns = [c for c in state.columns if c not in (APPLIED, DELETED)]
+        columns = self.columns
         events = batch.join(state.select(key, APPLIED), key, "left").where(
             F.col(APPLIED).isNull() | (F.col("log_pos") > F.col(APPLIED))
         ).drop(APPLIED)
-        summary = events.groupBy(key).agg(
-            F.max_by("op", "log_pos").alias("__op"), F.max("log_pos").alias("__pos")
-        )
+        summary = events.groupBy(key).agg(F.max_by("op", "log_pos").alias("__op"), F.max("log_pos").alias("__pos"))
         live = state.where(~F.col(DELETED)).select(*columns)
         applied = apply_changes(live, events, key, self.changed)
         live_next = applied.join(state.select(key, APPLIED), key, "left").join(summary, key, "left").select(
@@ -81,29 +100,33 @@ class ChangeLogApplier:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state = self._previous(spark, batch_id)
-        columns = [c for c in state.columns if c not in (APPLIED, DELETED)]
-        version = self.version_name(batch_id)
-        self.next_state(state, batch).write.format("parquet").mode("overwrite").saveAsTable(version)
-        cols = ", ".join(quote(c) for c in columns)
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {quote(self.target)} AS SELECT {cols} FROM {quote(version)} "
-            f"WHERE NOT {quote(DELETED)}"
+        self.ensure_tables(spark)
+        keys = batch.select(self.key).distinct()
+        # The touched keys' state is used several times below; it is as small as the
+        # batch, so it is materialised once in the shared checkpoint folder.
+        checkpoint_dir(spark)
+        state = self.state_of(spark, keys, batch_id).checkpoint()
+        new = self.next_state(state, batch)
+        # The changes table is read (batches before this one) while this batch's
+        # partition is written, so the partition directory is written by path and then
+        # registered; overwriting it on a replay is idempotent.
+        if self.location is None:
+            self.location = table_info(spark, self.changes).location
+        location = self.location
+        new.select(*self.columns, APPLIED, DELETED).write.mode("overwrite").parquet(
+            f"{location}/{BATCH}={int(batch_id)}"
         )
-        # The previous version must survive: a restart may replay this batch from it.
-        keep = {version, self.previous_name}
-        for old in self.made:
-            if old not in keep:
-                spark.sql(f"DROP TABLE IF EXISTS {quote(old)}")
-        self.made = [v for v in self.made if v in keep] + [version]
+        spark.sql(f"ALTER TABLE {quote(self.changes)} ADD IF NOT EXISTS PARTITION ({BATCH} = {int(batch_id)})")
+        spark.catalog.refreshTable(self.changes)
 
 
 def apply_change_stream(
     spark: SparkSession, snapshot: DataFrame, stream: DataFrame, target: str, checkpoint: str,
-    *, key: str = "member_id", available_now: bool = True,
+    *, key: str = "member_id", available_now: bool = True, handler: ChangeLogApplier | None = None,
 ) -> StreamingQuery:
     """Start a stream applying change-log events to ``snapshot``, keeping ``target`` current."""
-    handler = ChangeLogApplier(spark, snapshot, target, key)
+    handler = handler or ChangeLogApplier(spark, snapshot, target, key)
+    handler.ensure_tables(spark)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
