@@ -9,9 +9,12 @@ new source column     rebuild from the batch                 add the column, rep
 changed type or keys  rebuild from the batch                 rejected, target unchanged
 ====================  =====================================  ===============================
 
-Column names are compared ignoring case. The batch is read once: into the new table on a
-create or rebuild, into a staging table on a reload, so a failed source read leaves the
-target as it was. Lineage comes from the written rows and is appended last.
+Column names are compared ignoring case. The batch is read once and written once in the
+common cases: into the new table on a create, into a complete replacement that is then
+swapped in on an undated reload or rebuild, and straight into the run's new partition on
+a dated load. Only a rerun of a date (or a schema change of a dated table) stages the
+batch first, since it replaces rows in place. A failed source read leaves the target
+as it was. Lineage comes from the written rows and is appended last.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ from tablesync.operators.tables import (
     rebuild_table,
     stage_batch,
 )
-from tablesync.operators.transforms import cap_files, load_date_text, stamp_load_date
+from tablesync.operators.transforms import cap_files, conform, load_date_text, stamp_load_date
 
 
 class SchemaDriftError(RuntimeError):
@@ -127,10 +130,11 @@ def sync_table(
                 rebuild_table(arranged(batch), target, keys, rebalance=spread)
                 written, action = spark.table(target), "rebuild"
             else:
-                staging = stage_batch(batch, target)
-                written = spark.table(staging)
-                overwrite_table(spark, arranged(written), target, rebalance=spread)
-                action = "reload"
+                # Same columns: the batch, fitted to the table's schema, is written in full
+                # as a replacement and swapped in, so a failed read leaves the old rows.
+                keep = list(info.partition_columns)
+                rebuild_table(arranged(conform(batch, info.schema)), target, keep, rebalance=spread)
+                written, action = spark.table(target), "reload"
         else:
             if drift.type_changes or drift.keys_changed:
                 raise SchemaDriftError(

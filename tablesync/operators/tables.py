@@ -129,6 +129,8 @@ def rebuild_table(df: DataFrame, target: str, keys: Sequence[str] = (), *, rebal
 
     The replacement is written completely under a fresh name before the old table is
     dropped, so a failed read or write leaves the old table readable and unchanged.
+    Between the drop and the rename the name is briefly absent; should the process die
+    there, the replacement is kept under its ``__rebuild_`` name.
     """
     spark = df.sparkSession
     replacement = sibling_name(target, "rebuild")
