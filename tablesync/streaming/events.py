@@ -19,9 +19,6 @@ from tablesync.operators.catalog import checkpoint_dir
 from tablesync.operators.tables import create_table
 from tablesync.operators.transforms import conform
 
-COMMIT_SCHEMA = "batch_id long, state string"
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names in ``spark.checkpoint.dir``."""
     return checkpoint_dir(spark)
@@ -37,16 +34,20 @@ class ExactlyOnceAppend:
         self.key = key
         self.commit_log = commit_log
 
+    def _batch_log(self, batch_id: int) -> str:
+        # One folder per batch, so checking a batch reads only its own marks.
+        return f"{self.commit_log}/batch_id={int(batch_id)}"
+
     def _states(self, spark: SparkSession, batch_id: int) -> set[str]:
         try:
-            marks = spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log)
+            marks = spark.read.schema("state string").parquet(self._batch_log(batch_id))
         except Exception:
             return set()
-        return {r["state"] for r in marks.where(F.col("batch_id") == batch_id).select("state").distinct().collect()}
+        return {r["state"] for r in marks.select("state").distinct().collect()}
 
     def _mark(self, spark: SparkSession, batch_id: int, state: str) -> None:
-        spark.createDataFrame([(batch_id, state)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.commit_log
+        spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("append").parquet(
+            self._batch_log(batch_id)
         )
 
     def write(self, rows: DataFrame) -> None:
