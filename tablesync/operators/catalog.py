@@ -50,18 +50,26 @@ class TableInfo:
 
 
 def table_info(spark: SparkSession, table: str) -> TableInfo:
-    """Schema, partition columns, location and ownership of a catalog table."""
+    """Schema, partition columns, location and ownership of a catalog table (one DESCRIBE)."""
     schema = spark.table(table).schema
-    parts = tuple(c.name for c in spark.catalog.listColumns(table) if c.isPartition)
-    details = {
-        r["col_name"]: r["data_type"]
-        for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").collect()
-        if r["col_name"] in ("Location", "Type")
-    }
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").collect()
+    parts, section, details = [], None, {}
+    for r in described:
+        name = (r["col_name"] or "").strip()
+        if name == "# col_name":
+            continue
+        if name.startswith("#"):
+            section = name
+            continue
+        if section == "# Partition Information" and name:
+            parts.append(name)
+        elif section == "# Detailed Table Information" and name in ("Location", "Type"):
+            details[name] = r["data_type"]
+    by_lower = {f.name.lower(): f.name for f in schema.fields}
     return TableInfo(
         name=table,
         schema=schema,
-        partition_columns=parts,
+        partition_columns=tuple(by_lower.get(p.lower(), p) for p in parts),
         location=details.get("Location", ""),
         managed=details.get("Type", "").upper() == "MANAGED",
     )

@@ -115,12 +115,14 @@ def sync_table(
     # writes are rebalanced on their keys.
     spread = not max_files
 
+    fixed = keys[:1] if spec.dated else []
+
     def arranged(df: DataFrame) -> DataFrame:
         return cap_files(df, max_files, keys) if max_files else df
 
     staging = None
     if not spark.catalog.tableExists(target):
-        create_table(arranged(batch), target, keys, rebalance=spread)
+        create_table(arranged(batch), target, keys, rebalance=spread, constant_keys=fixed)
         written, action = spark.table(target), "create"
     else:
         info = table_info(spark, target)

@@ -46,12 +46,16 @@ def spread_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *keys) if keys else df
 
 
-def create_table(df: DataFrame, target: str, keys: Sequence[str] = (), *, rebalance: bool = True) -> None:
+def create_table(
+    df: DataFrame, target: str, keys: Sequence[str] = (), *, rebalance: bool = True,
+    constant_keys: Sequence[str] = (),
+) -> None:
     """Create ``target`` from a batch, partitioned by ``keys`` in order (none: flat).
 
     Key columns move last; NULL and '' keys land in the default partition. An existing
     target is an error and stays as it was. ``rebalance=False`` keeps the batch's own
-    distribution (for a batch already arranged with :func:`cap_files`).
+    distribution (for a batch already arranged with :func:`cap_files`); keys named in
+    ``constant_keys`` (a stamped load date) take no part in the rebalancing.
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(target):
@@ -59,7 +63,8 @@ def create_table(df: DataFrame, target: str, keys: Sequence[str] = (), *, rebala
     cols = check_keys(df, keys)
     batch = merge_blank_keys(df, cols) if cols else df
     if rebalance:
-        batch = spread_by_keys(batch, cols)
+        fixed = {k.lower() for k in constant_keys}
+        batch = spread_by_keys(batch, [c for c in cols if c.lower() not in fixed])
     writer = _writer(batch).mode("errorifexists")
     if cols:
         writer = writer.partitionBy(*cols)
@@ -124,7 +129,9 @@ def _without(schema, name):
     return StructType([f for f in schema.fields if f.name.lower() != name.lower()])
 
 
-def rebuild_table(df: DataFrame, target: str, keys: Sequence[str] = (), *, rebalance: bool = True) -> str:
+def rebuild_table(
+    df: DataFrame, target: str, keys: Sequence[str] = (), *, rebalance: bool = True, constant_keys: Sequence[str] = ()
+) -> str:
     """Replace ``target`` by a table built from the batch, with the batch's schema.
 
     The replacement is written completely under a fresh name before the old table is
@@ -134,7 +141,7 @@ def rebuild_table(df: DataFrame, target: str, keys: Sequence[str] = (), *, rebal
     """
     spark = df.sparkSession
     replacement = sibling_name(target, "rebuild")
-    create_table(df, replacement, keys, rebalance=rebalance)
+    create_table(df, replacement, keys, rebalance=rebalance, constant_keys=constant_keys)
     drop_table(spark, target)
     spark.sql(f"ALTER TABLE {quote(replacement)} RENAME TO {quote(target)}")
     if keys:
