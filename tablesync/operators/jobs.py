@@ -241,7 +241,7 @@ class JobSpec:
             if "," in date_column:
                 raise ValueError(f"only one load-date column is allowed, got {date_column!r}")
         keys = tuple(d.get("source_keys") or ())
-        if d["layout"] != "flat" and not keys and d["layout"] == "columns":
+        if d["layout"] == "columns" and not keys:
             raise ValueError("a column-partitioned layout needs at least one key")
         return cls(
             source_db=(d["msl_dbase"] or "").strip(),

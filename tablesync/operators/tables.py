@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tablesync.operators.catalog import quote, sibling_name, static_partition_overwrite, table_info
 from tablesync.operators.transforms import conform, load_date_text, merge_blank_keys, resolve_columns
@@ -123,9 +124,7 @@ def overwrite_date(
     spark.catalog.dropTempView(view)
 
 
-def _without(schema, name):
-    from pyspark.sql.types import StructType
-
+def _without(schema: StructType, name: str) -> StructType:
     return StructType([f for f in schema.fields if f.name.lower() != name.lower()])
 
 

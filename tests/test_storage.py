@@ -79,3 +79,16 @@ def test_compact_and_drop_dates(spark, db):
     create_table(dated.drop("p"), f"{db}.d", ["load_date"])
     assert storage.drop_dates_before(spark, f"{db}.d", "2026-04-01") == 1
     assert {r[0] for r in spark.table(f"{db}.d").select("load_date").distinct().collect()} == {"2026-04-02"}
+
+
+def test_compact_leaves_healthy_partitions(spark, db):
+    many = spark.range(0, 3000).select("id", F.lit("busy").alias("p"))
+    few = spark.range(3000, 3100).select("id", F.lit(None).cast("string").alias("p"))
+    create_table(many.repartition(20).unionByName(few.coalesce(1)), f"{db}.c", ["p"], rebalance=False)
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {db}.c").where("col_name='Location'").first()[1].replace("file:", "")
+    quiet = os.path.join(location, "p=__HIVE_DEFAULT_PARTITION__")
+    before = sorted(os.listdir(quiet))
+    assert storage.compact_table(spark, f"{db}.c") == 1
+    assert sorted(os.listdir(quiet)) == before
+    assert len([f for f in os.listdir(os.path.join(location, "p=busy")) if f.endswith(".parquet")]) <= 2
+    assert spark.table(f"{db}.c").count() == 3100
