@@ -19,7 +19,11 @@ as it was. Lineage comes from the written rows and is appended last.
 
 from __future__ import annotations
 
+import contextlib
+import threading
+from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +98,7 @@ def sync_table(
     keep_history: bool = True,
     max_files: int | None = None,
     with_counts: bool = False,
+    ledger_lock=None,
 ) -> SyncResult:
     """Copy ``source`` into the warehouse as ``spec`` directs and return what was done.
 
@@ -170,7 +175,8 @@ def sync_table(
         result.rows_written = written.count()
         result.partitions_written = rows.count() if keys else 1
     if ledger:
-        append_lineage(spark, rows, ledger)
+        with ledger_lock or contextlib.nullcontext():
+            append_lineage(spark, rows, ledger)
     # On success the staging table is dropped; after a failed publish it is kept, since
     # it still holds the whole batch.
     if staging is not None:
@@ -194,6 +200,7 @@ def sync_all(
     target_for=None,
     ledger: str | None = None,
     quarantine: str | None = None,
+    parallelism: int = 1,
 ) -> DataFrame:
     """Run every distinct control row in one session and report what happened to each.
 
@@ -201,9 +208,14 @@ def sync_all(
     their reasons to ``quarantine`` and reported ``rejected``. Each valid row is copied
     as :func:`sync_table` does; a source that cannot be read or a write that fails is
     reported ``failed`` and leaves its target and the ledger untouched (the lineage of
-    a job is appended only after its write). ``source_for(db, table)`` returns the
-    source DataFrame; ``target_for(db, table)`` the catalog table to write.
-    Error messages are never reported, since they may quote connection details.
+    a job is appended only after its write). ``source_for(session, db, table)`` returns
+    the source DataFrame, read through the given session; ``target_for(db, table)`` the
+    catalog table to write. Error messages are never reported, since they may quote
+    connection details.
+
+    With ``parallelism > 1`` that many jobs run at once, each thread in its own session
+    (``newSession``: shared catalog, separate SQL settings and temporary views). Jobs
+    writing the same target run one after another, and ledger appends are serialised.
     """
     from tablesync.operators.jobs import IDENTITY_COLUMNS, masked_control_columns, validate_jobs
 
@@ -214,18 +226,34 @@ def sync_all(
         writer = masked.write.format("parquet")
         (writer.insertInto(quarantine) if spark.catalog.tableExists(quarantine) else writer.saveAsTable(quarantine))
     plan = checked.select(*IDENTITY_COLUMNS, "valid", "layout", "date_column", "source_keys").collect()
-    results = []
-    for row in plan:
+    results: dict[int, tuple] = {}
+    by_target: dict[str, list[tuple[int, JobSpec, tuple]]] = defaultdict(list)
+    for i, row in enumerate(plan):
         ident = tuple(row[c] for c in IDENTITY_COLUMNS)
         if not row["valid"]:
-            results.append(ident + ("rejected", 0, 0))
+            results[i] = ident + ("rejected", 0, 0)
             continue
         spec = JobSpec.from_row(row)
-        try:
-            source = source_for(spec.source_db, spec.source_table)
+        target = target_for(spec.target_db, spec.target_table) if target_for else spec.target_name
+        by_target[target.lower()].append((i, spec, ident))
+    lock = threading.Lock()
+
+    def run(jobs: list[tuple[int, JobSpec, tuple]], session: SparkSession) -> None:
+        for i, spec, ident in jobs:
             target = target_for(spec.target_db, spec.target_table) if target_for else spec.target_name
-            result = sync_table(spark, source, spec, load_date, target=target, ledger=ledger, with_counts=True)
-            results.append(ident + ("ok", result.rows_written, result.partitions_written))
-        except Exception:
-            results.append(ident + ("failed", 0, 0))
-    return spark.createDataFrame(results, RESULT_SCHEMA)
+            try:
+                source = source_for(session, spec.source_db, spec.source_table)
+                result = sync_table(session, source, spec, load_date, target=target, ledger=ledger,
+                                    with_counts=True, ledger_lock=lock)
+                results[i] = ident + ("ok", result.rows_written, result.partitions_written)
+            except Exception:
+                results[i] = ident + ("failed", 0, 0)
+
+    groups = list(by_target.values())
+    if parallelism <= 1:
+        for group in groups:
+            run(group, spark)
+    else:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            list(pool.map(lambda g: run(g, spark.newSession()), groups))
+    return spark.createDataFrame([results[i] for i in sorted(results)], RESULT_SCHEMA)

@@ -195,3 +195,30 @@ def test_failed_read_on_a_new_date_leaves_target(spark, db):
     result = run(spark, db, batch(spark, B), sp, D2, with_counts=True)
     assert (result.rows_written, result.partitions_written) == (3, 3)
     assert not [t for t in spark.catalog.listTables(db) if "__staging_" in t.name]
+
+
+def test_sync_all_parallel_matches_sequential(spark, db):
+    from tablesync.operators.sync import sync_all
+
+    from .test_jobs import control, snapshots
+
+    jobs_rows = [("people", "not", None, None, None, "false"), ("places", "do", "notadd", "region", None, "false"),
+                 ("days", "do", "add", None, "load_date", "false"), ("gone", "not", None, None, None, "false"),
+                 ("bad", "do", "notadd", "nope", None, "false")]
+    cols = {("shop", t): ["id", "name", "region"] for t in ["people", "places", "days", "gone", "bad"]}
+
+    def source_for(session, source_db, name):
+        if name == "gone":
+            raise LookupError(name)
+        return session.createDataFrame(A + B, SCHEMA)
+
+    outcomes = []
+    for n, par in enumerate((1, 3)):
+        out = sync_all(spark, control(spark, jobs_rows), snapshots(spark, cols), source_for, D1,
+                       target_for=lambda d, t, n=n: f"{db}.r{n}_{t}", ledger=f"{db}.ledger{n}", parallelism=par)
+        outcomes.append(sorted((r["msl_table"], r["status"], r["rows_written"], r["partitions_written"])
+                               for r in out.collect()))
+        assert spark.table(f"{db}.ledger{n}").count() == 1 + 4 + 1
+    assert outcomes[0] == outcomes[1]
+    assert outcomes[0] == [("bad", "rejected", 0, 0), ("days", "ok", 6, 1), ("gone", "failed", 0, 0),
+                           ("people", "ok", 6, 1), ("places", "ok", 6, 4)]
