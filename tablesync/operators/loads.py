@@ -91,10 +91,11 @@ def write_by_event_date(
 ) -> None:
     """Write a batch into a table partitioned by the calendar date of ``time_column``.
 
-    Only the dates the batch's rows fall on are rewritten, in dynamic overwrite mode: the
-    rows already stored for those dates, minus any with an id in the batch, plus the
-    batch. Rerunning a batch therefore changes nothing, and late rows land in their own
-    date whatever the batch boundaries.
+    Only the partitions of the dates the batch's rows fall on are touched: the batch rows
+    whose ``(date, id)`` is not stored yet are appended to them. Finding those reads just
+    the id column of the touched dates (dynamic partition pruning on the date), never
+    whole partitions, so late rows cost no rewrite of their old day. Rerunning a batch
+    appends nothing, and a failed write commits nothing, so no staging is needed.
     """
     rows = batch.withColumn(date_column, F.to_date(F.col(time_column)))
     if not spark.catalog.tableExists(target):
@@ -102,12 +103,9 @@ def write_by_event_date(
         return
     current = spark.table(target)
     dates = rows.select(date_column).distinct()
-    touched = current.join(dates, date_column, "left_semi").join(rows.select(key), key, "left_anti")
-    staging = stage_batch(touched.unionByName(conform(rows, current.schema)), target)
-    info = table_info(spark, target)
-    with partition_overwrite(spark, "dynamic"):
-        spark.table(staging).select(*info.schema.names).write.insertInto(target, overwrite=True)
-    drop_table(spark, staging)
+    present = current.join(dates, date_column, "left_semi").select(date_column, key)
+    new = rows.join(present, [date_column, key], "left_anti")
+    conform(new, current.schema).write.insertInto(target)
 
 
 def backfill_dates(
