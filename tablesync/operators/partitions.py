@@ -10,6 +10,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablesync.functions.keys import unescape_path_value
 
 from tablesync.operators.catalog import quote, table_info
 from tablesync.operators.transforms import distinct_partitions
@@ -91,3 +94,22 @@ def register_batch_partitions(spark: SparkSession, target: str, batch: DataFrame
 def repair_table(spark: SparkSession, target: str) -> None:
     """Register directories the catalog lacks and drop entries whose directory is gone."""
     spark.sql(f"MSCK REPAIR TABLE {quote(target)} SYNC PARTITIONS")
+
+
+def listed_partitions(spark: SparkSession, target: str, keys, date_filter: str | None = None) -> DataFrame:
+    """The partitions the catalog lists for ``target`` as key columns (text), no file read.
+
+    Directory names are decoded back to the stored values; the default partition reads
+    as NULL. ``date_filter`` restricts the listing to one value of the first key.
+    """
+    sql = f"SHOW PARTITIONS {quote(target)}"
+    args = None
+    if date_filter is not None:
+        sql += f" PARTITION ({quote(keys[0])} = :d)"
+        args = {"d": date_filter}
+    listing = spark.sql(sql, args=args) if args else spark.sql(sql)
+    items = F.split(F.col("partition"), "/")
+    return listing.select(*[
+        unescape_path_value(F.substring_index(F.element_at(items, i + 1), "=", -1)).alias(k)
+        for i, k in enumerate(keys)
+    ])

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from tablesync.operators.catalog import quote, table_info
 from tablesync.operators.jobs import JobSpec
 from tablesync.operators.lineage import append_lineage, lineage_rows
+from tablesync.operators.partitions import listed_partitions
 from tablesync.operators.tables import (
     add_columns,
     check_keys,
@@ -169,7 +170,14 @@ def sync_table(
                 overwrite_table(spark, publish, target, rebalance=spread)
             if direct:
                 written = spark.table(target).where(F.col(keys[0]) == F.lit(day))
-    rows = lineage_rows(written, source_name, target_name, keys)
+    # Lineage comes from what was written: the catalog lists exactly the partitions the
+    # write produced (all of the table, or the run's date), so no data file is read.
+    if keys:
+        day_only = load_date_text(load_date) if spec.dated and keep_history else None
+        listed = listed_partitions(spark, target, list(table_info(spark, target).partition_columns), day_only)
+        rows = lineage_rows(listed, source_name, target_name, listed.columns)
+    else:
+        rows = lineage_rows(written, source_name, target_name, keys)
     result = SyncResult(action, target)
     if with_counts:
         result.rows_written = written.count()
