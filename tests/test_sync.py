@@ -222,3 +222,13 @@ def test_sync_all_parallel_matches_sequential(spark, db):
     assert outcomes[0] == outcomes[1]
     assert outcomes[0] == [("bad", "rejected", 0, 0), ("days", "ok", 6, 1), ("gone", "failed", 0, 0),
                            ("people", "ok", 6, 1), ("places", "ok", 6, 4)]
+
+
+def test_lineage_labels_keep_awkward_values(spark, db):
+    values = AWKWARD + ["tab\\there", "x%41y", "__odd__"]
+    df = spark.createDataFrame([(i, v, "k") for i, v in enumerate(values)], "id int, p string, q string")
+    sp = JobSpec("shop", "t", "wh", "t", "columns", None, ("p", "q"))
+    sync_table(spark, df, sp, target=f"{db}.t", ledger=f"{db}.ledger")
+    labels = sorted(r[2] for r in spark.table(f"{db}.ledger").collect())
+    expected = sorted({f"p='{v if v else '__HIVE_DEFAULT_PARTITION__'}', q='k'" for v in values})
+    assert labels == expected
