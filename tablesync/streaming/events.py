@@ -1,11 +1,11 @@
 """Stream source events into a date-partitioned catalog table, each source row exactly once.
 
 Structured Streaming replays a micro-batch after a restart only if its commit was not
-recorded; the sink makes that replay harmless. Before writing batch ``b`` it records
-``b`` as started, and after the write as done, in a small log under the query's
-checkpoint. A replay of a done batch writes nothing; a replay of a started batch first
-removes from the batch the ids already present in the partitions it touches (rows of a
-cut-off earlier attempt), so no row is lost or written twice. Partitions are appended
+recorded; the sink makes that replay harmless. Before writing batch ``b`` the first time
+it records ``b`` as started in a small log under the query's checkpoint (one folder per
+batch). A replay of a started batch first removes from the batch the ids already present
+in the partitions it touches (rows an earlier attempt wrote, in full or cut off), so no
+row is lost or written twice. Only replays pay for that id lookup. Partitions are appended
 through the catalog, which registers new ones as they appear.
 """
 
@@ -61,17 +61,15 @@ class ExactlyOnceAppend:
         # Work in the batch's own session, whose catalog caches see this sink's writes.
         spark = batch.sparkSession
         states = self._states(spark, batch_id)
-        if "done" in states:
-            return
         rows = batch
         if "started" in states and spark.catalog.tableExists(self.target):
             spark.catalog.refreshTable(self.target)
             touched = rows.select(self.partition_by).distinct()
             present = spark.table(self.target).join(touched, self.partition_by, "left_semi").select(self.key)
             rows = rows.join(present, self.key, "left_anti")
-        self._mark(spark, batch_id, "started")
+        else:
+            self._mark(spark, batch_id, "started")
         self.write(rows)
-        self._mark(spark, batch_id, "done")
 
 
 def append_events(
