@@ -35,7 +35,7 @@ class ChangeLogApplier:
     """``foreachBatch`` handler keeping the view ``target`` at the latest applied state."""
 
     def __init__(self, spark: SparkSession, snapshot: DataFrame, target: str, key: str = "member_id",
-                 changed: Sequence[str] = MEMBER_CHANGED):
+                 changed: Sequence[str] = MEMBER_CHANGED, fold_every: int = 0):
         self.snapshot = snapshot
         self.target = target
         self.key = key
@@ -45,23 +45,35 @@ class ChangeLogApplier:
         self.changes = f"{target}__changes"
         self.ready = False
         self.location: str | None = None
+        self.fold_every = fold_every
+        self.folded = -1
+        self.written: list[int] = []
 
     def ensure_tables(self, spark: SparkSession) -> None:
         """Write the base once, create the empty changes table and the view."""
         if self.ready:
             return
+        self.refresh(spark)
+        pending = f"{self.base}_next"
+        if not spark.catalog.tableExists(self.base) and spark.catalog.tableExists(pending):
+            # A fold stopped between dropping the old base and renaming the new one.
+            spark.sql(f"ALTER TABLE {quote(pending)} RENAME TO {quote(self.base)}")
         if not spark.catalog.tableExists(self.base):
-            start = self.snapshot.withColumn(APPLIED, F.lit(None).cast("bigint")).withColumn(DELETED, F.lit(False))
+            start = (self.snapshot.withColumn(APPLIED, F.lit(None).cast("bigint"))
+                     .withColumn(DELETED, F.lit(False)).withColumn(BATCH, F.lit(-1).cast("bigint")))
             start.write.format("parquet").saveAsTable(self.base)
         if not spark.catalog.tableExists(self.changes):
-            empty = spark.table(self.base).where(F.lit(False)).withColumn(BATCH, F.lit(0).cast("bigint"))
+            empty = spark.table(self.base).where(F.lit(False))
             empty.write.format("parquet").partitionBy(BATCH).saveAsTable(self.changes)
+        self.folded = spark.table(self.base).agg(F.max(BATCH)).first()[0]
+        if self.folded is None:
+            self.folded = -1
         items = ", ".join(quote(c) for c in self.columns + [DELETED])
         picked = ", ".join(f"s.{quote(c)} AS {quote(c)}" for c in self.columns)
         spark.sql(
             f"CREATE OR REPLACE VIEW {quote(self.target)} AS SELECT {picked} FROM ("
             f"SELECT max_by(struct({items}), {BATCH}) AS s FROM ("
-            f"SELECT *, CAST(-1 AS BIGINT) AS {BATCH} FROM {quote(self.base)} "
+            f"SELECT * FROM {quote(self.base)} "
             f"UNION ALL SELECT * FROM {quote(self.changes)}) GROUP BY {quote(self.key)}"
             f") WHERE NOT s.{quote(DELETED)}"
         )
@@ -69,8 +81,11 @@ class ChangeLogApplier:
 
     def state_of(self, spark: SparkSession, keys: DataFrame, before_batch: int) -> DataFrame:
         """Latest state (tombstones included) of the given keys, from batches before one."""
-        base = spark.table(self.base).withColumn(BATCH, F.lit(-1).cast("bigint"))
-        rows = base.unionByName(spark.table(self.changes).where(F.col(BATCH) < before_batch))
+        # The base holds every batch up to the last fold; later batches come from the
+        # changes table. A replay after a fold sees the folded state, and the applied
+        # positions make re-applying its events a no-op.
+        newer = spark.table(self.changes).where((F.col(BATCH) > self.folded) & (F.col(BATCH) < before_batch))
+        rows = spark.table(self.base).unionByName(newer)
         rows = rows.join(keys, self.key, "left_semi")
         latest = rows.groupBy(self.key).agg(
             F.max_by(F.struct(*[c for c in rows.columns if c not in (self.key, BATCH)]), BATCH).alias("s")
@@ -98,8 +113,15 @@ class ChangeLogApplier:
         ).select(*columns, APPLIED, DELETED)
         return live_next.unionByName(kept_tombs).unionByName(new_tombs)
 
+    def refresh(self, spark: SparkSession) -> None:
+        """Forget cached file listings of the state tables (a fold may have replaced them)."""
+        for name in (self.base, self.changes):
+            if spark.catalog.tableExists(name):
+                spark.catalog.refreshTable(name)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        self.refresh(spark)
         self.ensure_tables(spark)
         keys = batch.select(self.key).distinct()
         # The touched keys' state is used several times below; it is as small as the
@@ -118,15 +140,57 @@ class ChangeLogApplier:
         )
         spark.sql(f"ALTER TABLE {quote(self.changes)} ADD IF NOT EXISTS PARTITION ({BATCH} = {int(batch_id)})")
         spark.catalog.refreshTable(self.changes)
+        self.written.append(int(batch_id))
+        if self.fold_every and (batch_id + 1) % self.fold_every == 0:
+            self.fold(spark, int(batch_id))
+
+    def fold(self, spark: SparkSession, through: int) -> None:
+        """Consolidate the state through batch ``through`` into a new base.
+
+        The new base is written in full under a fixed side name, then swapped in by
+        rename (a start-up finishes a swap that was cut off). Afterwards the change
+        partitions this process wrote up to ``through`` are dropped; older ones left by
+        earlier runs stay, and are ignored since the base is newer.
+        """
+        rows = spark.table(self.base).unionByName(spark.table(self.changes).where(F.col(BATCH) > self.folded))
+        others = [c for c in rows.columns if c not in (self.key, BATCH)]
+        latest = rows.groupBy(self.key).agg(F.max_by(F.struct(*others), BATCH).alias("s")).select(
+            self.key, *[F.col(f"s.{c}").alias(c) for c in others]
+        )
+        ordered = latest.select(*self.columns, APPLIED, DELETED, F.lit(through).cast("bigint").alias(BATCH))
+        pending = f"{self.base}_next"
+        ordered.write.format("parquet").mode("overwrite").saveAsTable(pending)
+        spark.sql(f"DROP TABLE {quote(self.base)}")
+        spark.sql(f"ALTER TABLE {quote(pending)} RENAME TO {quote(self.base)}")
+        spark.catalog.refreshTable(self.target)
+        self.folded = through
+        done = [b for b in self.written if b <= through]
+        if done:
+            specs = ", ".join(f"PARTITION ({BATCH} = {b})" for b in done)
+            spark.sql(f"ALTER TABLE {quote(self.changes)} DROP IF EXISTS {specs}")
+        self.written = [b for b in self.written if b > through]
 
 
 def apply_change_stream(
     spark: SparkSession, snapshot: DataFrame, stream: DataFrame, target: str, checkpoint: str,
     *, key: str = "member_id", available_now: bool = True, handler: ChangeLogApplier | None = None,
+    fold_every: int = 0,
 ) -> StreamingQuery:
-    """Start a stream applying change-log events to ``snapshot``, keeping ``target`` current."""
-    handler = handler or ChangeLogApplier(spark, snapshot, target, key)
+    """Start a stream applying change-log events to ``snapshot``, keeping ``target`` current.
+
+    With ``fold_every = N`` the state is consolidated into a new base after every N
+    micro-batches, which bounds what a batch and a reader of ``target`` scan.
+    """
+    handler = handler or ChangeLogApplier(spark, snapshot, target, key, fold_every=fold_every)
     handler.ensure_tables(spark)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_current(spark: SparkSession, target: str) -> DataFrame:
+    """The current table kept by :func:`apply_change_stream`, as this session sees it now."""
+    for name in (f"{target}__base", f"{target}__changes"):
+        if spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
+    return spark.table(target)

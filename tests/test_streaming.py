@@ -3,7 +3,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from tablesync.operators.changes import apply_changes
-from tablesync.streaming.changes import apply_change_stream
+from tablesync.streaming.changes import apply_change_stream, read_current
 from tablesync.streaming.events import ExactlyOnceAppend, append_events, checkpoint_root, read_target
 
 from .conftest import rows
@@ -52,12 +52,17 @@ def test_event_stream_exactly_once_across_restarts(spark, db, tmp_path):
     assert got.where(F.col("event_date") != F.to_date("create_time")).count() == 0
 
 
-def test_change_stream_equals_batch(spark, db, tmp_path):
+import pytest
+
+
+@pytest.mark.parametrize("fold_every", [0, 2])
+def test_change_stream_equals_batch(spark, db, tmp_path, fold_every):
     snap, log = make(11, members=20, events=150)
     snap_df, log_df = spark.createDataFrame(snap, SNAP), spark.createDataFrame(log, LOG)
     path = str(tmp_path / "log")
     _files(spark, log_df, "log_pos", path, chunks=5)
     stream = spark.readStream.schema(log_df.schema).option("maxFilesPerTrigger", 1).parquet(path)
     target = f"{db}.members"
-    apply_change_stream(spark, snap_df, stream, target, f"{checkpoint_root(spark)}/{uuid.uuid4().hex}").awaitTermination()
-    assert rows(read_target(spark, target)) == rows(apply_changes(snap_df, log_df))
+    apply_change_stream(spark, snap_df, stream, target, f"{checkpoint_root(spark)}/{uuid.uuid4().hex}",
+                        fold_every=fold_every).awaitTermination()
+    assert rows(read_current(spark, target)) == rows(apply_changes(snap_df, log_df))
