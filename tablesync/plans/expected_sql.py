@@ -314,3 +314,76 @@ SELECT member_id, (row_number() OVER (PARTITION BY member_id ORDER BY src, log_p
        open_id, nickname, member_level, points, valid_from, valid_to, valid_to IS NULL AS is_current
 FROM l WHERE op <> 'delete'
 """
+
+_VALIDATED = f"""
+r AS (SELECT DISTINCT * FROM sync_jobs),
+s AS (
+  SELECT *, {_LAYOUT} AS layout, trim(hv_partition_add_column) AS addc,
+    list_filter(list_transform(string_split(coalesce(hv_partition_notadd_column, ''), ','), lambda x: trim(x)),
+                lambda x: x <> '') AS nk,
+    lower(trim(msl_dbase)) AS sl, lower(trim(msl_table)) AS tl
+  FROM r),
+k AS (
+  SELECT *,
+    CASE layout WHEN 'flat' THEN []::VARCHAR[] WHEN 'columns' THEN nk
+                WHEN 'date' THEN list_filter([addc], lambda x: x IS NOT NULL AND x <> '')
+                WHEN 'date_columns' THEN list_concat(list_filter([addc], lambda x: x IS NOT NULL AND x <> ''), nk)
+    END AS keys,
+    CASE WHEN layout IN ('date', 'date_columns') THEN addc END AS date_column,
+    count(*) OVER (PARTITION BY sl, tl) AS same_source
+  FROM s),
+snap AS (SELECT DISTINCT lower(trim(table_schema)) AS sl, lower(trim(table_name)) AS tl, snapshot_date, column_name,
+                column_type FROM column_snapshots),
+latest AS (SELECT sl, tl, max(snapshot_date) AS d FROM snap GROUP BY ALL),
+earliest AS (SELECT sl, tl, min(snapshot_date) AS d FROM snap GROUP BY ALL),
+cols AS (SELECT s.sl, s.tl, list(lower(s.column_name)) AS names FROM snap s JOIN latest l
+         ON s.sl = l.sl AND s.tl = l.tl AND s.snapshot_date = l.d GROUP BY ALL),
+j AS (SELECT k.*, cols.names FROM k LEFT JOIN cols ON k.sl = cols.sl AND k.tl = cols.tl),
+f AS (
+  SELECT *, list_filter([
+    CASE WHEN same_source > 1 THEN 'duplicate source' END,
+    CASE WHEN names IS NULL THEN 'no column snapshot' END,
+    CASE WHEN layout IS NULL THEN 'unknown layout' END,
+    CASE WHEN layout IN ('columns', 'date', 'date_columns') AND len(coalesce(keys, [])) = 0
+         THEN 'no partition keys' END,
+    CASE WHEN layout IN ('date', 'date_columns') AND coalesce(contains(date_column, ','), false)
+         THEN 'several date columns' END,
+    CASE WHEN layout IN ('date', 'date_columns') AND names IS NOT NULL
+              AND coalesce(list_contains(names, lower(date_column)), false) THEN 'date column is a source column' END,
+    CASE WHEN layout IN ('columns', 'date_columns') AND names IS NOT NULL
+              AND len(list_filter(nk, lambda x: NOT list_contains(names, lower(x)))) > 0 THEN 'key not in source' END,
+    CASE WHEN layout IN ('columns', 'date_columns') AND names IS NOT NULL
+              AND len(list_filter(names, lambda n: NOT list_contains(list_transform(nk, lambda x: lower(x)), n))) = 0
+         THEN 'keys cover every column' END
+  ], lambda x: x IS NOT NULL) AS failed
+  FROM j)
+"""
+
+VALIDATED_JOBS_SQL = f"""
+WITH {_VALIDATED}
+SELECT msl_dbase, msl_table, hv_dbase, hv_table, len(failed) = 0 AS valid,
+       CASE WHEN len(failed) > 0 THEN array_to_string(failed, '; ') END AS reasons
+FROM f
+"""
+
+DRIFT_ACTIONS_SQL = f"""
+WITH {_VALIDATED},
+v AS (SELECT * FROM f WHERE len(failed) = 0),
+src AS (SELECT s.sl, s.tl, lower(s.column_name) AS n, s.column_type AS t FROM snap s JOIN latest l
+        ON s.sl = l.sl AND s.tl = l.tl AND s.snapshot_date = l.d),
+tgt AS (SELECT s.sl, s.tl, lower(s.column_name) AS n, s.column_type AS t FROM snap s JOIN earliest e
+        ON s.sl = e.sl AND s.tl = e.tl AND s.snapshot_date = e.d),
+counts AS (
+  SELECT src.sl, src.tl,
+    count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM tgt WHERE tgt.sl = src.sl AND tgt.tl = src.tl AND tgt.n = src.n))
+      AS new_columns,
+    count(*) FILTER (WHERE EXISTS (SELECT 1 FROM tgt WHERE tgt.sl = src.sl AND tgt.tl = src.tl AND tgt.n = src.n
+                                   AND tgt.t <> src.t)) AS type_changes
+  FROM src GROUP BY ALL)
+SELECT v.msl_dbase, v.msl_table, v.hv_dbase, v.hv_table,
+  CASE WHEN c.new_columns = 0 AND c.type_changes = 0 THEN 'reload'
+       WHEN v.layout NOT IN ('date', 'date_columns') THEN 'rebuild'
+       WHEN c.type_changes > 0 THEN 'reject' ELSE 'add_columns' END AS action,
+  c.new_columns::INT AS new_columns, c.type_changes::INT AS type_changes
+FROM v JOIN counts c ON v.sl = c.sl AND v.tl = c.tl
+"""
