@@ -387,3 +387,29 @@ SELECT v.msl_dbase, v.msl_table, v.hv_dbase, v.hv_table,
   c.new_columns::INT AS new_columns, c.type_changes::INT AS type_changes
 FROM v JOIN counts c ON v.sl = c.sl AND v.tl = c.tl
 """
+
+_EVENT_COLUMNS = ["id", "open_id", "event_name", "mall_code", "store_code", "page_path", "extra", "amount",
+                  "duration_ms", "is_deleted", "create_time", "update_time"]
+_EVENT_MAP = "map([{}], [{}])".format(
+    ", ".join(f"'{c}'" for c in _EVENT_COLUMNS), ", ".join(f"CAST({c} AS VARCHAR)" for c in _EVENT_COLUMNS)
+)
+
+PARTITION_GUARD_SQL = f"""
+WITH {_VALIDATED},
+g AS (SELECT DISTINCT msl_dbase, msl_table, hv_dbase, hv_table,
+             CASE WHEN layout IN ('columns', 'date_columns') THEN nk ELSE []::VARCHAR[] END AS sk
+      FROM k WHERE trim(msl_table) = 'event_info' AND layout IN ('columns', 'date', 'date_columns')),
+known AS (SELECT * FROM g
+          WHERE len(list_filter(sk, lambda x: NOT list_contains([{", ".join(f"'{c}'" for c in _EVENT_COLUMNS)}],
+                                                                 lower(x)))) = 0),
+e AS (SELECT {_EVENT_MAP} AS m FROM event_info),
+t AS (SELECT known.msl_dbase, known.msl_table, known.hv_dbase, known.hv_table, known.sk,
+             list_transform(known.sk, lambda x: nullif(e.m[lower(x)], '')) AS tup, count(*) AS n
+      FROM known, e GROUP BY ALL),
+p AS (SELECT msl_dbase, msl_table, hv_dbase, hv_table, sk, count(*) AS partitions,
+             max(n) / sum(n) AS largest_share FROM t GROUP BY ALL)
+SELECT g.msl_dbase, g.msl_table, g.hv_dbase, g.hv_table, p.partitions, p.largest_share,
+       coalesce(p.partitions <= 10000, false) AS allowed
+FROM g LEFT JOIN p ON g.msl_dbase IS NOT DISTINCT FROM p.msl_dbase AND g.msl_table IS NOT DISTINCT FROM p.msl_table
+  AND g.hv_dbase IS NOT DISTINCT FROM p.hv_dbase AND g.hv_table IS NOT DISTINCT FROM p.hv_table AND g.sk = p.sk
+"""

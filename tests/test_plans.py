@@ -16,6 +16,7 @@ CASES = [
     (jobs.job_spec_lookup, ref.JOB_SPECS_SQL),
     (jobs.validate_job_specs, ref.VALIDATED_JOBS_SQL),
     (jobs.target_drift_check, ref.DRIFT_ACTIONS_SQL),
+    (jobs.partition_key_guard, ref.PARTITION_GUARD_SQL),
     (jobs.mask_job_credentials, ref.MASKED_CONTROL_SQL),
     (jobs.schema_drift_report, ref.COLUMN_CHANGES_SQL),
     (jobs.source_type_mapping, ref.TYPE_MAPPING_SQL),
