@@ -232,3 +232,28 @@ def test_lineage_labels_keep_awkward_values(spark, db):
     labels = sorted(r[2] for r in spark.table(f"{db}.ledger").collect())
     expected = sorted({f"p='{v if v else '__HIVE_DEFAULT_PARTITION__'}', q='k'" for v in values})
     assert labels == expected
+
+
+def counted(spark, data, schema=SCHEMA):
+    """A source that counts, in an accumulator, every row read out of it."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def passthrough(batches):
+        for pdf in batches:
+            seen.add(len(pdf))
+            yield pdf
+
+    df = spark.createDataFrame(data, schema)
+    return df.mapInPandas(passthrough, df.schema), seen
+
+
+@pytest.mark.parametrize("layout,keys,date_column", [
+    ("flat", (), None), ("columns", ("region",), None), ("date", (), "load_date"),
+    ("date_columns", ("region",), "load_date"),
+])
+def test_each_run_reads_the_source_once(spark, db, layout, keys, date_column):
+    sp = spec(layout, keys, date_column)
+    for day in (D1, D1, D2):
+        source, seen = counted(spark, A + B)
+        run(spark, db, source, sp, day if date_column else None)
+        assert seen.value == len(A + B), (layout, day)
