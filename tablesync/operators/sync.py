@@ -14,7 +14,8 @@ common cases: into the new table on a create, into a complete replacement that i
 swapped in on an undated reload or rebuild, and straight into the run's new partition on
 a dated load. Only a rerun of a date (or a schema change of a dated table) stages the
 batch first, since it replaces rows in place. A failed source read leaves the target
-as it was. Lineage comes from the written rows and is appended last.
+as it was. Lineage comes from the partitions the write produced, as the catalog lists
+them, and is appended last.
 """
 
 from __future__ import annotations

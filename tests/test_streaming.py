@@ -3,7 +3,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from tablesync.operators.changes import apply_changes
-from tablesync.streaming.changes import apply_change_stream, read_current
+from tablesync.streaming.changes import ChangeLogApplier, apply_change_stream, read_current
 from tablesync.streaming.events import ExactlyOnceAppend, append_events, checkpoint_root, read_target
 
 from .conftest import rows
@@ -66,3 +66,30 @@ def test_change_stream_equals_batch(spark, db, tmp_path, fold_every):
     apply_change_stream(spark, snap_df, stream, target, f"{checkpoint_root(spark)}/{uuid.uuid4().hex}",
                         fold_every=fold_every).awaitTermination()
     assert rows(read_current(spark, target)) == rows(apply_changes(snap_df, log_df))
+
+
+class CrashAfter(ChangeLogApplier):
+    def __init__(self, *args, stop_at, **kwargs):
+        super().__init__(*args, **kwargs)
+        self.stop_at = stop_at
+
+    def __call__(self, batch, batch_id):
+        super().__call__(batch, batch_id)
+        if batch_id == self.stop_at:
+            raise RuntimeError("stopped after a fold")
+
+
+def test_change_stream_restart_after_fold(spark, db, tmp_path):
+    snap, log = make(13, members=15, events=120)
+    snap_df, log_df = spark.createDataFrame(snap, SNAP), spark.createDataFrame(log, LOG)
+    path = str(tmp_path / "log")
+    _files(spark, log_df, "log_pos", path, chunks=6)
+    stream = spark.readStream.schema(log_df.schema).option("maxFilesPerTrigger", 1).parquet(path)
+    target, ck = f"{db}.members", f"{checkpoint_root(spark)}/{uuid.uuid4().hex}"
+    crashing = CrashAfter(spark, snap_df, target, fold_every=2, stop_at=1)
+    try:
+        apply_change_stream(spark, snap_df, stream, target, ck, handler=crashing).awaitTermination()
+    except Exception:
+        pass
+    apply_change_stream(spark, snap_df, stream, target, ck, fold_every=2).awaitTermination()
+    assert rows(read_current(spark, target)) == rows(apply_changes(snap_df, log_df))
