@@ -413,3 +413,29 @@ SELECT g.msl_dbase, g.msl_table, g.hv_dbase, g.hv_table, p.partitions, p.largest
 FROM g LEFT JOIN p ON g.msl_dbase IS NOT DISTINCT FROM p.msl_dbase AND g.msl_table IS NOT DISTINCT FROM p.msl_table
   AND g.hv_dbase IS NOT DISTINCT FROM p.hv_dbase AND g.hv_table IS NOT DISTINCT FROM p.hv_table AND g.sk = p.sk
 """
+
+STALE_STATS_SQL = f"""
+WITH {_DATA_FILES},
+d AS (SELECT dir, count(*) AS actual_files, sum(size_bytes) AS actual_bytes FROM data_files GROUP BY dir)
+SELECT c.db_name, c.tbl_name, c.part_name, c.num_files, c.total_size,
+  coalesce(d.actual_files, 0)::BIGINT AS actual_files, coalesce(d.actual_bytes, 0)::BIGINT AS actual_bytes,
+  CASE WHEN c.num_files IS NULL OR c.total_size IS NULL THEN 'missing'
+       WHEN c.num_files = coalesce(d.actual_files, 0) AND c.total_size = coalesce(d.actual_bytes, 0) THEN 'fresh'
+       ELSE 'stale' END AS status
+FROM catalog_partitions c LEFT JOIN d ON c.location = d.dir
+"""
+
+LEFTOVER_FILES_SQL = r"""
+WITH p AS (
+  SELECT *, CASE WHEN regexp_extract(path, '^(.*?)/[^/]+\.db/', 1) <> ''
+                 THEN regexp_extract(path, '^(.*?)/[^/]+\.db/', 1)
+                 ELSE regexp_extract(path, '^([A-Za-z][A-Za-z0-9+.-]*://[^/]*)', 1) END AS prefix
+  FROM warehouse_files),
+r AS (SELECT *, string_split(substr(path, length(prefix) + 2), '/') AS seg FROM p)
+SELECT regexp_replace(seg[1], '\.db$', '') AS db_name, seg[2] AS tbl_name, count(*) AS files,
+       sum(size_bytes) AS bytes, min(modification_time) AS oldest
+FROM r
+WHERE ends_with(seg[1], '.db')
+  AND len(list_filter(seg[3:], lambda s: regexp_matches(s, '^(\.hive-staging|\.spark-staging|_temporary)'))) > 0
+GROUP BY ALL
+"""

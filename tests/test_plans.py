@@ -28,6 +28,8 @@ CASES = [
     (ledger.small_file_report, ref.SMALL_FILES_SQL),
     (ledger.repair_partitions, ref.REPAIRED_PARTITIONS_SQL),
     (ledger.retention_drop_old_dates, ref.EXPIRED_DATES_SQL),
+    (ledger.stale_partition_stats, ref.STALE_STATS_SQL),
+    (ledger.leftover_temp_files, ref.LEFTOVER_FILES_SQL),
     (events.distinct_partitions, ref.DISTINCT_PARTITIONS_SQL),
     (events.partition_labels, ref.PARTITION_LABELS_SQL),
     (events.partition_path_names, ref.PARTITION_PATHS_SQL),
