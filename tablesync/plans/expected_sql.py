@@ -315,7 +315,10 @@ SELECT member_id, (row_number() OVER (PARTITION BY member_id ORDER BY src, log_p
 FROM l WHERE op <> 'delete'
 """
 
-_VALIDATED = f"""
+# Common table expressions resolving and validating the control rows (used by several
+# statements below): r distinct rows, s layout and key lists, k keys and date column,
+# snap / latest / earliest column snapshots, f the failed checks of every row.
+VALIDATED_CTE = f"""
 r AS (SELECT DISTINCT * FROM sync_jobs),
 s AS (
   SELECT *, {_LAYOUT} AS layout, trim(hv_partition_add_column) AS addc,
@@ -360,14 +363,14 @@ f AS (
 """
 
 VALIDATED_JOBS_SQL = f"""
-WITH {_VALIDATED}
+WITH {VALIDATED_CTE}
 SELECT msl_dbase, msl_table, hv_dbase, hv_table, len(failed) = 0 AS valid,
        CASE WHEN len(failed) > 0 THEN array_to_string(failed, '; ') END AS reasons
 FROM f
 """
 
 DRIFT_ACTIONS_SQL = f"""
-WITH {_VALIDATED},
+WITH {VALIDATED_CTE},
 v AS (SELECT * FROM f WHERE len(failed) = 0),
 src AS (SELECT s.sl, s.tl, lower(s.column_name) AS n, s.column_type AS t FROM snap s JOIN latest l
         ON s.sl = l.sl AND s.tl = l.tl AND s.snapshot_date = l.d),
@@ -395,7 +398,7 @@ _EVENT_MAP = "map([{}], [{}])".format(
 )
 
 PARTITION_GUARD_SQL = f"""
-WITH {_VALIDATED},
+WITH {VALIDATED_CTE},
 g AS (SELECT DISTINCT msl_dbase, msl_table, hv_dbase, hv_table,
              CASE WHEN layout IN ('columns', 'date_columns') THEN nk ELSE []::VARCHAR[] END AS sk
       FROM k WHERE trim(msl_table) = 'event_info' AND layout IN ('columns', 'date', 'date_columns')),
