@@ -3,6 +3,7 @@ source-versus-target verification."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
@@ -26,17 +27,75 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c) == "")
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as JSON and its top level is an object."""
+JSON_VERDICT = "__extra_is_object"
+# After a closing brace, well-formed JSON continues only with , ] } or the end; anything
+# else (outside a string) is trailing content.
+_AFTER_BRACE = r"\}[ \t\r\n]*[^ \t\r\n,\]\}]"
+
+
+def json_object_verdict(text: Column) -> Column:
+    """True / False when the JVM parsers settle whether ``text`` is one JSON object; NULL
+    for the rare rows they cannot settle.
+
+    The variant parser is strict about values but accepts content after the object and
+    rejects repeated keys; the key lister is lenient. Rows the two leave open (possible
+    trailing content, possible repeated keys) are NULL and get a strict parse.
+    """
     parsed = F.try_parse_json(text)
-    return parsed.isNotNull() & F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    variant_ok = parsed.isNotNull() & F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    lenient_ok = F.json_object_keys(text).isNotNull()
+    trimmed = F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+
+    def count(ch: str) -> Column:
+        return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
+
+    balanced = (count("{") == count("}")) & (count("[") == count("]"))
+    return (
+        F.when(text.isNull(), F.lit(True))
+        .when(variant_ok & ~trimmed.endswith("}"), F.lit(False))
+        .when(variant_ok & balanced & ~text.rlike(_AFTER_BRACE), F.lit(True))
+        .when(variant_ok | lenient_ok, F.lit(None).cast("boolean"))
+        .otherwise(F.lit(False))
+    )
+
+
+def with_json_verdict(df: DataFrame, column: str) -> DataFrame:
+    """Add ``JSON_VERDICT``: whether ``column`` holds exactly one well-formed JSON object.
+
+    Most rows are settled JVM-side; the unsettled ones are split off and parsed strictly
+    in an Arrow-batched pandas function (repeated keys allowed, NaN and trailing content
+    rejected), then put back with a union, so Python sees only those rows.
+    """
+
+    def strict(texts: pd.Series) -> pd.Series:
+        import json
+
+        def reject(token):
+            raise ValueError(token)
+
+        def ok(t):
+            if t is None:
+                return False
+            try:
+                return isinstance(json.loads(t, parse_constant=reject), dict)
+            except ValueError:
+                return False
+
+        return texts.map(ok).astype(bool)
+
+    strict_udf = F.pandas_udf(strict, "boolean")
+    verdict = df.withColumn(JSON_VERDICT, json_object_verdict(F.col(column)))
+    settled = verdict.where(F.col(JSON_VERDICT).isNotNull())
+    unsettled = verdict.where(F.col(JSON_VERDICT).isNull()).withColumn(JSON_VERDICT, strict_udf(F.col(column)))
+    return settled.unionByName(unsettled)
 
 
-# Row checks of an event batch, in alphabetical order of their names.
+# Row checks of an event batch, in alphabetical order of their names; extra_invalid reads
+# the verdict column that with_json_verdict adds.
 EVENT_CHECKS = {
     "amount_missing": lambda: F.col("amount").isNull() & (F.lower(F.trim("event_name")) == "pay"),
     "event_missing": lambda: _blank(F.col("event_name")),
-    "extra_invalid": lambda: F.col("extra").isNotNull() & ~is_json_object(F.col("extra")),
+    "extra_invalid": lambda: F.col("extra").isNotNull() & ~F.col(JSON_VERDICT),
     "open_id_missing": lambda: _blank(F.col("open_id")),
     "time_order": lambda: F.col("update_time") < F.col("create_time"),
 }
@@ -52,14 +111,14 @@ def failed_checks(checks=EVENT_CHECKS) -> Column:
 def check_rows(df: DataFrame, id_column: str = "id", checks=EVENT_CHECKS) -> DataFrame:
     """``id, bad, rules`` for every row of a batch."""
     rules = failed_checks(checks)
-    return df.select(id_column, (F.size(rules) > 0).alias("bad"), rules.alias("rules"))
+    return with_json_verdict(df, "extra").select(id_column, (F.size(rules) > 0).alias("bad"), rules.alias("rules"))
 
 
 def load_with_quarantine(
     spark: SparkSession, batch: DataFrame, target: str, quarantine: str, checks=EVENT_CHECKS
 ) -> None:
     """Append good rows to ``target`` unchanged and bad rows, with ``rules``, to ``quarantine``."""
-    checked = batch.withColumn("rules", failed_checks(checks))
+    checked = with_json_verdict(batch, "extra").withColumn("rules", failed_checks(checks)).drop(JSON_VERDICT)
     good = checked.where(F.size("rules") == 0).drop("rules")
     bad = checked.where(F.size("rules") > 0)
     for rows, name in ((good, target), (bad, quarantine)):

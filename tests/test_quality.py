@@ -81,3 +81,13 @@ def test_conform_and_stamp(spark):
     with pytest.raises(ValueError):
         transforms.stamp_load_date(b, "2024-02-01", "a,b")
     assert transforms.stamp_load_date(b, "2024-02-01").first()["load_date"] == "2024-02-01"
+
+
+def test_json_object_verdict_is_strict(spark):
+    # Made-up payloads covering the parser edge cases.
+    cases = {'{"a":1} x': False, '{"a":1,"a":2}': True, '{"a":1': False, '[1]': False, '"x"': False, '{}': True,
+             ' {"a":1} ': True, '{"a":{"b":[1,2]}}': True, 'null': False, '{"a":NaN}': False, "{'a':1}": False,
+             '{"a":1}}': False, '{"a":"}x"}': True, '{"a":1}{"b":2}': False}
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(cases)], "id int, extra string")
+    got = {r["extra"]: r[quality.JSON_VERDICT] for r in quality.with_json_verdict(df, "extra").collect()}
+    assert got == cases
