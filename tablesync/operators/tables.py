@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablesync.operators.catalog import quote, sibling_name, static_partition_overwrite, table_info
-from tablesync.operators.transforms import conform, load_date_text, merge_blank_keys, resolve_columns
+from tablesync.operators.transforms import (
+    conform,
+    drop_length_limits,
+    load_date_text,
+    merge_blank_keys,
+    resolve_columns,
+)
 
 
 class TableExistsError(RuntimeError):
@@ -62,7 +68,7 @@ def create_table(
     if spark.catalog.tableExists(target):
         raise TableExistsError(f"table {target} already exists")
     cols = check_keys(df, keys)
-    batch = merge_blank_keys(df, cols) if cols else df
+    batch = drop_length_limits(merge_blank_keys(df, cols) if cols else df)
     if rebalance:
         fixed = {k.lower() for k in constant_keys}
         batch = spread_by_keys(batch, [c for c in cols if c.lower() not in fixed])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tablesync.functions.keys import blank_to_null, partition_label, partition_path
 
@@ -124,3 +124,17 @@ def count_partitions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     cols = resolve_columns(df, keys)
     counts = df.groupBy(*[blank_to_null(F.col(c)).alias(c) for c in cols]).agg(F.count(F.lit(1)).alias("rows"))
     return counts.withColumn("label", partition_label(cols))
+
+
+def drop_length_limits(df: DataFrame) -> DataFrame:
+    """Cast text columns to plain strings, dropping ``VARCHAR(n)`` metadata the reader adds.
+
+    A target created with a length limit would reject longer values loaded later.
+    """
+    out = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, StringType) and f.metadata:
+            out.append(F.col(f.name).cast("string").alias(f.name, metadata={}))
+        else:
+            out.append(F.col(f.name))
+    return df.select(*out)

@@ -11,8 +11,8 @@ in its own transaction, so a split read is not one snapshot of a changing table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+
+from tablesync.operators.transforms import drop_length_limits
 
 
 def split_predicates(column: str, lower: int, upper: int, parts: int, quote_char: str = '"') -> list[str]:
@@ -37,20 +37,6 @@ def split_predicates(column: str, lower: int, upper: int, parts: int, quote_char
     return preds
 
 
-def drop_length_limits(df: DataFrame) -> DataFrame:
-    """Cast text columns to plain strings, dropping ``VARCHAR(n)`` metadata the reader adds.
-
-    A target created with a length limit would reject longer values loaded later.
-    """
-    out = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, StringType) and f.metadata:
-            out.append(F.col(f.name).cast("string").alias(f.name, metadata={}))
-        else:
-            out.append(F.col(f.name))
-    return df.select(*out)
-
-
 def read_jdbc(
     spark: SparkSession,
     url: str,

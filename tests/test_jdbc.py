@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablesync.sources.jdbc import drop_length_limits, split_predicates
+from tablesync.operators.transforms import drop_length_limits
+from tablesync.sources.jdbc import split_predicates
 
 
 @pytest.mark.parametrize("lower,upper,parts", [(0, 100, 4), (40, 60, 5), (-1000, 10**6, 7), (50, 50, 3), (0, 10, 50),

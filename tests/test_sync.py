@@ -257,3 +257,14 @@ def test_each_run_reads_the_source_once(spark, db, layout, keys, date_column):
         source, seen = counted(spark, A + B)
         run(spark, db, source, sp, day if date_column else None)
         assert seen.value == len(A + B), (layout, day)
+
+
+def test_length_limits_do_not_reach_the_target(spark, db):
+    limited = spark.createDataFrame([(1, "abc")], "id int, code string").select(
+        "id", F.col("code").alias("code", metadata={"__CHAR_VARCHAR_TYPE_STRING": "varchar(3)"}))
+    sp = JobSpec("shop", "codes", "wh", "codes", "flat", None, ())
+    sync_table(spark, limited, sp, target=f"{db}.codes")
+    assert spark.table(f"{db}.codes").schema["code"].dataType.simpleString() == "string"
+    longer = spark.createDataFrame([(2, "a much longer code")], "id int, code string")
+    sync_table(spark, longer, sp, target=f"{db}.codes")
+    assert spark.table(f"{db}.codes").first()["code"] == "a much longer code"
