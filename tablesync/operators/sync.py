@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.operators.catalog import quote, table_info
-from tablesync.operators.jobs import JobSpec
+from tablesync.operators.jobs import IDENTITY_COLUMNS, JobSpec, masked_control_columns, validate_jobs
 from tablesync.operators.lineage import append_lineage, lineage_rows
 from tablesync.operators.partitions import listed_partitions
 from tablesync.operators.tables import (
@@ -226,8 +226,6 @@ def sync_all(
     (``newSession``: shared catalog, separate SQL settings and temporary views). Jobs
     writing the same target run one after another, and ledger appends are serialised.
     """
-    from tablesync.operators.jobs import IDENTITY_COLUMNS, masked_control_columns, validate_jobs
-
     checked = validate_jobs(control, snapshots)
     if quarantine:
         bad = checked.where(~F.col("valid"))
