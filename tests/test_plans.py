@@ -99,3 +99,14 @@ def test_job_matches_expected_sql(spark, data_dir, job, sql):
         assert sorted(got.columns) == sorted(want.columns)
         cols = list(want.columns)
         assert table_rows(got, cols) == table_rows(want, cols), folder
+
+
+def test_column_profile_counts_match_sql(spark, data_dir):
+    for folder in folders(data_dir):
+        got = {r["column_name"]: (r["rows"], r["nulls"], r["distinct_values"])
+               for r in events.column_profile(spark, folder).collect()}
+        con = duckdb.connect()
+        con.execute(f"CREATE VIEW c AS SELECT * FROM read_parquet('{folder}/coupon_redemptions.parquet')")
+        for name in got:
+            want = con.execute(f"SELECT count(*), count(*) - count({name}), count(DISTINCT {name}) FROM c").fetchone()
+            assert got[name] == tuple(want), (folder, name)
