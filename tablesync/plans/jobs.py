@@ -67,8 +67,9 @@ def _partitioned_jobs_for(spark, source_dir, table: str, valid_only: bool):
 def partition_key_guard(spark: SparkSession, source_dir: str, limit: int = PARTITION_LIMIT) -> DataFrame:
     """Partitioned event_info jobs whose keys would create too many or skewed partitions.
 
-    The control rows are few; each distinct key list is profiled by one aggregate over
-    the source, and the profiles are joined back to the jobs.
+    The control rows are few; all their distinct key lists are profiled together by one
+    grouping-sets aggregate over a single scan of the source, and the profiles are joined
+    back to the jobs.
     """
     source = read_table(spark, source_dir, EVENT_SOURCE)
     rows = _partitioned_jobs_for(spark, source_dir, EVENT_SOURCE, False).where(
@@ -76,23 +77,23 @@ def partition_key_guard(spark: SparkSession, source_dir: str, limit: int = PARTI
     )
     specs = rows.select(*jobs.IDENTITY_COLUMNS, "source_keys").collect()
     by_lower = {c.lower(): c for c in source.columns}
-    out = []
-    for key_list in sorted({tuple(r["source_keys"] or ()) for r in specs}):
-        keys_lit = F.array(*[F.lit(k) for k in key_list]).cast("array<string>").alias("source_keys")
-        if any(k.lower() not in by_lower for k in key_list):
-            prof = spark.range(1).select(keys_lit, F.lit(None).cast("bigint").alias("partitions"),
-                                         F.lit(None).cast("double").alias("largest_share"))
-        else:
-            p = profiling.partition_profile(source, [by_lower[k.lower()] for k in key_list])
-            prof = p.select(keys_lit, F.col("partitions").cast("bigint"), "largest_share")
-        out.append(prof)
-    if not out:
+    lists = sorted({tuple(r["source_keys"] or ()) for r in specs})
+    known = [ks for ks in lists if all(k.lower() in by_lower for k in ks)]
+    resolved = {ks: [by_lower[k.lower()] for k in ks] for ks in known}
+    if not lists:
         schema_ = "msl_dbase string, msl_table string, hv_dbase string, hv_table string, partitions bigint, " \
                   "largest_share double, allowed boolean"
         return spark.createDataFrame([], schema_)
-    profiles = out[0]
-    for p in out[1:]:
-        profiles = profiles.unionByName(p)
+    # One scan profiles every key list; lists naming a missing column get no profile.
+    measured = profiling.partition_profiles(source, list(resolved.values())) if known else None
+    names = spark.createDataFrame([(list(ks), resolved.get(ks)) for ks in lists],
+                                  "source_keys array<string>, keys array<string>")
+    if measured is not None:
+        profiles = names.join(measured, "keys", "left")
+    else:
+        profiles = names.withColumn("partitions", F.lit(None).cast("bigint")).withColumn(
+            "largest_share", F.lit(None).cast("double"))
+    profiles = profiles.select("source_keys", F.col("partitions").cast("bigint"), "largest_share")
     joined = rows.select(*jobs.IDENTITY_COLUMNS, "source_keys").join(profiles, "source_keys")
     return joined.select(
         *jobs.IDENTITY_COLUMNS, "partitions", "largest_share",

@@ -75,3 +75,10 @@ def test_personal_columns(spark):
     assert got["phone_no"] == ("phone", True)
     assert got["memo"] == (None, False)
     assert got["born"] == ("birthday", True)
+
+
+def test_partition_profiles_one_scan_many_lists(spark):
+    df = spark.createDataFrame([(1, "a", ""), (2, "a", None), (3, "b", "x"), (4, "a", None)], "id int, k string, j string")
+    got = {tuple(r["keys"]): (r["rows"], r["partitions"], r["largest_share"])
+           for r in profiling.partition_profiles(df, [["k", "j"], ["k"], [], ["j"]]).collect()}
+    assert got == {("k", "j"): (4, 2, 0.75), ("k",): (4, 2, 0.75), (): (4, 1, 1.0), ("j",): (4, 2, 0.75)}
