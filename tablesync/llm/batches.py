@@ -20,7 +20,12 @@ def quoted(name: str) -> str:
 
 
 def value_bytes(array: pa.Array) -> np.ndarray:
-    """The end offset in bytes (or list items) of each value, counted from the array's start."""
+    """The end offset in bytes (or list items) of each value, counted from the array's start.
+
+    A struct is measured by its first field.
+    """
+    if pa.types.is_struct(array.type):
+        array = array.field(0).slice(array.offset, len(array)) if array.field(0).offset != array.offset else array.field(0)
     width = np.int64 if pa.types.is_large_string(array.type) or pa.types.is_large_binary(array.type) else np.int32
     offsets = np.frombuffer(array.buffers()[1], width)[array.offset : array.offset + len(array) + 1]
     return offsets[1:].astype(np.int64) - int(offsets[0])

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import bpe, packing, pivots, simhash, toxicity
+from tablesync.llm import bpe, packing, pivots, simhash, toxicity, word_repeats
 from tablesync.llm.batches import append_columns, list_buffers
 
 
@@ -87,3 +87,10 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every vector's number of near copies of equal label (cosine at least 0.98) and its group."""
     return pivots.near_duplicates(read(spark, source_dir, "embeddings"), least=0.98)
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the 50-word passages that documents of smaller id have, as a digest."""
+    documents = read(spark, source_dir, "documents").select("doc_id", "text")
+    kept = word_repeats.without_passages(documents, word_repeats.repeated_passages(documents, window=50))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tablesync.llm.graphs import components, stored
 
-#: Reference points, taken from the vectors by hash order; nearest ones that describe a vector.
+#: Reference points, taken from the vectors by hash order and spread out; nearest ones that describe a vector.
 PIVOTS, NEAREST = 256, 8
 #: The lists are keyed by the pairs of this many first pivots; a pair must share this many of NEAREST.
 LISTED, SHARED = 6, 3
@@ -35,6 +35,19 @@ def matrix(array: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def spread_out(vectors: np.ndarray) -> np.ndarray:
+    """PIVOTS reference points: the first vectors that are not close to one before, then random directions.
+
+    Close reference points would tell a large group of similar vectors apart by chance.
+    """
+    chosen = vectors[:0]
+    more = np.random.default_rng(0).normal(size=(4 * PIVOTS, vectors.shape[1]))
+    for vector in np.vstack([vectors, more / np.linalg.norm(more, axis=1, keepdims=True)]):
+        if len(chosen) < PIVOTS and (vectors.shape[1] < 8 or not (chosen @ vector > 0.6).any()):
+            chosen = np.vstack([chosen, vector])
+    return chosen
+
+
 def describe(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     """Add ``near``: the numbers of each vector's nearest pivots, nearest first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,13 +147,10 @@ def near_duplicates(
     usable = rows.where(valid)
     distinct = usable.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     distinct = stored(distinct)
-    sample = distinct.orderBy(F.xxhash64("vector"), "id").limit(PIVOTS).select("vector").collect()
+    sample = distinct.orderBy(F.xxhash64("vector"), "id").limit(4 * PIVOTS).select("vector").collect()
     if not sample:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    pivots = matrix(pa.array([row.vector for row in sample]))
-    if len(pivots) < PIVOTS:  # few vectors: random directions make up the rest
-        pivots = np.vstack([pivots, np.random.default_rng(0).normal(size=(PIVOTS - len(pivots), pivots.shape[1]))])
-        pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    pivots = spread_out(matrix(pa.array([row.vector for row in sample])))
     entries = stored(describe(distinct, pivots))
 
     pairs = F.expr(f"""flatten(transform(slice(near, 1, {LISTED}), x ->
