@@ -73,8 +73,12 @@ def window_anchors(sums: np.ndarray, window: int, block: int) -> np.ndarray:
 
 
 def runs(sums: np.ndarray, window: int, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one anchor: first window, number of windows, anchor, hash of all they cover."""
+    """Runs of windows with one anchor at one place: first window, number of windows, anchor, hash of all they cover."""
     anchors = window_anchors(sums, window, block)
-    start = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])) if len(anchors) else np.zeros(0, np.int64)
+    if not len(anchors):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), anchors, anchors
+    # A window whose first block is its anchor is the last one with the anchor at that place.
+    leaves = span_hashes(sums, slice(0, len(anchors)), slice(block, block + len(anchors))) == anchors
+    start = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | leaves[:-1]))
     count = np.diff(np.append(start, len(anchors)))
     return start, count, anchors[start], span_hashes(sums, start, start + count - 1 + window)

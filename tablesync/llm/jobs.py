@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import bpe, packing, pivots, simhash, toxicity, word_repeats
+from tablesync.llm import bpe, byte_repeats, packing, pivots, simhash, toxicity, word_repeats
 from tablesync.llm.batches import append_columns, list_buffers
 
 
@@ -94,3 +94,10 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     documents = read(spark, source_dir, "documents").select("doc_id", "text")
     kept = word_repeats.without_passages(documents, word_repeats.repeated_passages(documents, window=50))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the 400-byte strings that occur more than once, as a digest."""
+    documents = read(spark, source_dir, "documents").select("doc_id", "text")
+    kept = byte_repeats.without_strings(documents, byte_repeats.repeated_strings(documents, size=400))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -9,66 +9,28 @@ passage that a third of all documents share costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.anchors import prefix_sums, runs, span_hashes, window_anchors, word_spans
 from tablesync.llm.batches import append_columns
 from tablesync.llm.graphs import stored
+from tablesync.llm.windows import Windows, single_windows, window_runs
 
 #: Words in an anchor block.
 BLOCK = 8
 
 
-def window_runs(texts: DataFrame, window: int) -> DataFrame:
-    """Runs of windows per document: ``doc_id``, ``start``, ``count``, ``anchor``, ``content``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, rows = [], []
-            for row, text in enumerate(batch.column(1)):
-                if data := text.as_buffer() if text.is_valid else None:
-                    found.append(runs(prefix_sums(word_spans(data)[2]), window, BLOCK))
-                    rows.append(np.full(len(found[-1][0]), row))
-            if not found:
-                continue
-            start, count, anchor, content = (np.concatenate(part) for part in zip(*found))
-            ids = batch.column(0).take(pa.array(np.concatenate(rows)))
-            columns = [start.astype(np.int32), count.astype(np.int32), anchor.view(np.int64), content.view(np.int64)]
-            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=["doc_id", "start", "count", "anchor", "content"])
-
-    return texts.mapInArrow(run, "doc_id long, start int, count int, anchor long, content long")
-
-
-def single_windows(texts: DataFrame, window: int) -> DataFrame:
-    """The windows of the runs listed in ``parts``: ``doc_id``, ``start``, ``anchor``, ``content``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text, parts in zip(batch.column(0), batch.column(1), batch.column(2)):
-                sums = prefix_sums(word_spans(text.as_buffer())[2])
-                first, count = (np.asarray(parts.values.field(name)) for name in ("start", "count"))
-                start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                columns = [
-                    np.full(len(start), doc_id.as_py()), start.astype(np.int32),
-                    window_anchors(sums, window, BLOCK)[start].view(np.int64), span_hashes(sums, start, start + window).view(np.int64),
-                ]
-                for at in range(0, len(start), 100_000):
-                    yield pa.RecordBatch.from_arrays([pa.array(x[at : at + 100_000]) for x in columns], names=["doc_id", "start", "anchor", "content"])
-
-    return texts.mapInArrow(run, "doc_id long, start int, anchor long, content long")
-
-
 def repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 50) -> DataFrame:
     """Passages covered by windows of ``window`` words that also start in a document of smaller id.
 
     Returns ``doc_id`` and ``spans`` (array of ``start`` and ``end`` in words) for the documents
     that have such passages. Ids must be unique; rows with a null id or text have no passages.
     """
+    windows = Windows(window, BLOCK, words=True)
     texts = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    runs_of = stored(window_runs(texts.where("doc_id IS NOT NULL"), window))
+    runs_of = stored(window_runs(texts.where("doc_id IS NOT NULL"), windows))
     shared = runs_of.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
     probed = stored(runs_of.join(shared.select("anchor"), "anchor"))
     contents = probed.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_id"))
@@ -77,9 +39,9 @@ def repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     settled = stored(settled.select("doc_id", "start", "count", (F.col("first_id") < F.col("doc_id")).alias("whole")))
 
     open_runs = settled.where("NOT whole").groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("parts"))
-    windows = stored(single_windows(texts.join(open_runs, "doc_id").select("doc_id", "text", "parts"), window))
-    first = windows.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    single = windows.join(first, ["anchor", "content"]).where("first_id < doc_id").select("doc_id", "start", F.lit(1).alias("count"))
+    single = stored(single_windows(texts.join(open_runs, "doc_id").select("doc_id", "text", "parts"), windows))
+    first = single.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    single = single.join(first, ["anchor", "content"]).where("first_id < doc_id").select("doc_id", "start", F.lit(1).alias("count"))
     found = settled.where("whole").select("doc_id", "start", "count").unionByName(single)
     return found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "count"))).alias("windows")).select(
         "doc_id", F.transform("windows", lambda x: F.struct(x.start.alias("start"), (x.start + x["count"] - 1 + window).alias("end"))).alias("spans"))
