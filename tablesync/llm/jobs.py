@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import bpe, byte_repeats, packing, pivots, simhash, toxicity, word_repeats
+from tablesync.llm import bpe, byte_repeats, licenses, packing, pivots, simhash, toxicity, word_repeats
 from tablesync.llm.batches import append_columns, list_buffers
 
 
@@ -101,3 +101,8 @@ def documents_without_repeated_strings(spark: SparkSession, source_dir: str) ->
     documents = read(spark, source_dir, "documents").select("doc_id", "text")
     kept = byte_repeats.without_strings(documents, byte_repeats.repeated_strings(documents, size=400))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def licensed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every licence notice in the documents: where it stands, its licence and how its wording differs."""
+    return licenses.find_licenses(read(spark, source_dir, "documents"))
