@@ -168,7 +168,7 @@ class TextEncoder:
 
 
 #: Bytes of text whose new words are replayed together: more text shares the cost of walking the ranks.
-ENCODED_TOGETHER = 12 << 20
+ENCODED_TOGETHER = 8 << 20
 
 #: The encoder of this worker process for each vocabulary, so that tasks share its memo.
 _ENCODERS: dict[str, TextEncoder] = {}

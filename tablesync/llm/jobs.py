@@ -51,8 +51,7 @@ def packed_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str |
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies, with a checksum of its ids."""
     with open(vocabulary("word_bpe_49k.json", tokenizer_dir), encoding="utf-8") as file:
-        tokens = packing.tokenize(documents.select("doc_id", "text"), file.read(), end_id=1)
-    pieces = packing.ids_checksum(packing.pack(tokens), "piece_ids", "ids_crc32")
+        pieces = packing.pack_texts(documents.select("doc_id", "text"), file.read(), end_id=1, longest=2048, checksums=True)
     return pieces.select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"), "bucket",
     )

@@ -12,29 +12,46 @@ CHUNK = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
 RARE_BLANK = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
 
 
+#: Full stops and commas between a letter and a blank; tokenizers that drop blanks encode them apart.
+POINTS = re.compile(r"(?<=[a-z\xe0-\xf6\xf8-\xff])([.,]+)(?= )")
+
+
+def with_blanks(text: str) -> list[str]:
+    """Chunks for tokenizers that keep white space: a word and the blanks before it."""
+    return [text] if RARE_BLANK.search(text) else CHUNK.findall(text)
+
+
+def without_blanks(text: str) -> list[str]:
+    """Chunks for tokenizers that drop white space and ignore case: words, and signs after them."""
+    if text.isascii():
+        text = text.lower()
+    return POINTS.sub(r" \1", text.replace("\n", " ").replace("\t", " ").replace("\r", " ")).split(" ")
+
+
 class ChunkMemo:
     """Encodes texts by encoding each distinct chunk once.
 
     ``encode`` turns a list of distinct chunks into their ids, each as little-endian 32-bit
-    integers. The memo starts anew once it holds ``most`` chunks, so memory stays bounded however
-    many words the corpus has; results do not depend on it.
+    integers. Once the memo holds ``most`` chunks, only those that the texts at hand use stay, so
+    memory is bounded however many words the corpus has; results do not depend on it.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 300_000, longest: int = 64):
-        self.encode, self.most, self.longest = encode, most, longest
+    def __init__(
+        self, encode: Callable[[list[str]], list[bytes]], chunks: Callable[[str], list[str]] = with_blanks,
+        most: int = 300_000, longest: int = 64,
+    ):
+        self.encode, self.chunks, self.most, self.longest = encode, chunks, most, longest
         self.known: dict[str, bytes] = {}
 
-    @staticmethod
-    def chunks(text: str) -> list[str]:
-        return [text] if RARE_BLANK.search(text) else CHUNK.findall(text)
-
     def ids(self, texts: list[str]) -> list[bytes]:
+        rows = [self.chunks(text) for text in texts]
+        used = set().union(*rows)
         if len(self.known) > self.most:
-            self.known = {}
+            self.known = {chunk: self.known[chunk] for chunk in used if chunk in self.known}
         known = self.known
-        missing = list({chunk for text in texts for chunk in self.chunks(text) if chunk not in known})
+        missing = [chunk for chunk in used if chunk not in known]
         known.update(zip(missing, self.encode(missing)))
-        found = [b"".join(map(known.__getitem__, self.chunks(text))) for text in texts]
+        found = [b"".join(map(known.__getitem__, row)) for row in rows]
         for chunk in missing:
             if len(chunk) > self.longest:
                 del known[chunk]

@@ -8,18 +8,20 @@ sequences of equal length (column ``bucket``), mixed as the trainer likes.
 
 from __future__ import annotations
 
+import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from tablesync.llm.batches import append_columns, int_lists, list_buffers, quoted, slices, texts_of
-from tablesync.llm.memo import ChunkMemo
+from tablesync.llm.batches import int_lists, quoted, slices, texts_of
+from tablesync.llm.memo import ChunkMemo, without_blanks
 
 #: The memo of this worker process for each tokenizer, so that tasks share it.
 _MEMOS: dict[str, ChunkMemo] = {}
@@ -28,31 +30,21 @@ _MEMOS: dict[str, ChunkMemo] = {}
 def chunk_memo(definition: str) -> ChunkMemo:
     """A memo over the tokenizer that ``definition`` (its JSON) describes."""
     if definition not in _MEMOS:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the task has one core
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
         def encode(chunks: list[str]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-            return [np.array(x.ids, "<u4").tobytes() for x in found]
+            ids = []
+            for at in range(0, len(chunks), 5000):  # the library's own results take much memory
+                found = tokenizer.encode_batch_fast(chunks[at : at + 5000], add_special_tokens=False)
+                ids += [array("I", x.ids).tobytes() for x in found]
+            return ids
 
-        _MEMOS[definition] = ChunkMemo(encode)
+        _MEMOS[definition] = ChunkMemo(encode, without_blanks)
     return _MEMOS[definition]
 
 
-def tokenize(df: DataFrame, definition: str, end_id: int, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Replace column ``text`` by ``ids``: its token ids without special tokens, then ``end_id``.
-
-    ``definition`` is the JSON of a word-level BPE tokenizer that drops white space. A null text
-    counts as empty: its ids are ``end_id`` alone.
-    """
-    end = np.array([end_id], "<u4").tobytes()
-
-    def compute(array: pa.Array) -> list[pa.Array]:
-        return [int_lists(row + end for row in chunk_memo(definition).ids(texts_of(array)))]
-
-    return append_columns(df, text, f"`{ids}` array<int>", compute, drop=True)
-
-
 def binary_pieces(lengths: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut each length into full sequences and powers of two: (row, start, length) of each piece."""
     powers = [1 << k for k in reversed(range(longest.bit_length() - 1))]
@@ -66,43 +58,39 @@ def binary_pieces(lengths: np.ndarray, longest: int) -> tuple[np.ndarray, np.nda
     return row, ends - size - before, size
 
 
-def pack(df: DataFrame, ids: str = "ids", longest: int = 2048) -> DataFrame:
-    """One row per sequence of a power-of-two length, at most ``longest`` (itself a power of two).
+def pack_texts(
+    df: DataFrame, definition: str, end_id: int, text: str = "text", longest: int = 2048, checksums: bool = False,
+) -> DataFrame:
+    """Tokenize texts and pack them into sequences of a power-of-two length, at most ``longest``.
 
-    Keeps the other columns and adds ``start`` (tokens of the document before the piece),
-    ``length``, ``doc_tokens``, ``bucket`` (log2 of the length), ``sequence_id`` (unique) and
-    ``piece_ids``; columns with those names are replaced. A row with null or empty ids has no
-    tokens to place and gives no sequence. Repeated rows are packed as often as they occur.
+    ``definition`` is the JSON of a word-level BPE tokenizer that drops white space and case. Each
+    document is its ids without special tokens, then ``end_id``; null and empty texts are
+    ``end_id`` alone. Returns one row per sequence: the other columns of ``df`` and ``start``
+    (tokens of the document before the piece), ``length``, ``doc_tokens``, ``bucket`` (log2 of the
+    length), ``sequence_id`` (unique) and ``ids``; columns with those names are replaced. With
+    ``checksums``, ``ids_crc32`` (CRC-32 of the ids as little-endian 32-bit integers) stands in
+    for the ids, to plan or audit a packing without writing tokens. Repeated rows are packed as
+    often as they occur.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
-    added = [StructField(name, LongType()) for name in ("start", "length", "doc_tokens")]
-    added += [StructField("bucket", IntegerType()), StructField("piece_ids", ArrayType(IntegerType()))]
-    taken = {field.name for field in added} | {ids.lower(), "sequence_id"}
+    end = array("I", [end_id]).tobytes()
+    added = StructType.fromDDL("start long, length long, doc_tokens long, bucket int, " + ("ids_crc32 long" if checksums else "ids array<int>"))
+    taken = {*added.names, text.lower(), "sequence_id"}
     kept = [name for name in df.columns if name.lower() not in taken]
-    chosen = df.select(F.col(quoted(ids)).alias("_ids"), *(F.col(quoted(name)) for name in kept))
-    schema = StructType([*chosen.schema.fields[1:], *added])
+    chosen = df.select(F.col(quoted(text)).alias("_text"), *(F.col(quoted(name)) for name in kept))
+    schema = StructType([*chosen.schema.fields[1:], *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, most=4 << 20):
-                array = part.column(0)
-                lengths = np.array(array.value_lengths().fill_null(0), np.int64)
+            for part in slices(batch):
+                documents = [ids + end for ids in chunk_memo(definition).ids(texts_of(part.column(0)))]
+                lengths = np.array([len(ids) // 4 for ids in documents], np.int64)
                 row, start, size = binary_pieces(lengths, longest)
-                ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
-                new = [
-                    pa.array(start), pa.array(size), pa.array(lengths[row]),
-                    pa.array(np.log2(size).astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends), array.flatten()),
-                ]
+                pieces = [documents[at][4 * a : 4 * (a + n)] for at, a, n in zip(row.tolist(), start.tolist(), size.tolist())]
+                new = [pa.array(start), pa.array(size), pa.array(lengths[row]), pa.array(np.log2(size).astype(np.int32))]
+                new.append(pa.array(map(zlib.crc32, pieces), pa.int64()) if checksums else int_lists(pieces))
                 rest = [column.take(pa.array(row)) for column in part.columns[1:]]
                 yield pa.RecordBatch.from_arrays([*rest, *new], names=schema.names)
 
     return chosen.mapInArrow(run, schema).withColumn("sequence_id", F.monotonically_increasing_id())
-
-
-def ids_checksum(df: DataFrame, ids: str, checksum: str) -> DataFrame:
-    """Replace column ``ids`` by the unsigned CRC-32 of the ids as little-endian 32-bit integers."""
-    def compute(array: pa.Array) -> list[pa.Array]:
-        return [pa.array([zlib.crc32(row) for row in list_buffers(array)], pa.int64())]
-
-    return append_columns(df, ids, f"`{checksum}` bigint", compute, drop=True)
