@@ -109,9 +109,9 @@ def without_strings(df: DataFrame, strings: DataFrame, doc_id: str = "doc_id", t
 
     ``kept`` holds the bytes that stay, which may cut a character in two. All rows and other columns stay.
     """
-    spans = strings.select(F.col("doc_id").alias("_string_id"), "spans")
+    spans = strings.select(F.col("doc_id").alias("_string_id"), F.col("spans").alias("_spans"))
     joined = df.join(spans, df[doc_id] == F.col("_string_id"), "left").drop("_string_id")
-    plain = joined.withColumn("_both", F.struct(F.col(text).alias("text"), "spans")).drop("spans")
+    plain = joined.withColumn("_both", F.struct(F.col(text).alias("text"), F.col("_spans").alias("spans"))).drop("_spans")
 
     def compute(both: pa.Array) -> list[pa.Array]:
         kept, counts = [], []

@@ -80,12 +80,15 @@ def fit(examples: DataFrame, text: str = "text", label: str = "toxic", features:
     """Fit a model on labelled texts (label 1: toxic, 0: clean); rows with other labels are ignored.
 
     The examples must be a bounded sample (see ``sample_labels``): the driver gets one bit per text
-    and feature. Without examples of both classes every text scores 0.5 or the only class's rate.
+    and feature. Without examples of both classes every text gets the same score, 0.5 if there are none at all.
     """
     chosen = examples.select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic")).where("toxic IN (0, 1)")
     sample = stored(chosen.repartition(24))
     total = dict(sample.groupBy("toxic").count().collect())
     clean, toxic = total.get(0, 0), total.get(1, 0)
+    if not clean or not toxic:
+        nothing = np.full(1 << BUCKET_BITS, -1, np.int16)
+        return ToxicityModel(nothing, np.zeros((0, len(LEVELS)), np.int16), np.zeros(0), float(np.log((toxic + 1) / (clean + 1))))
     share = {name: (F.col(name) + 1) / (n + 2) for name, n in (("clean", clean), ("toxic", toxic))}
     ratio = F.log(share["toxic"] / share["clean"])
     best = (

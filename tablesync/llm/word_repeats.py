@@ -52,9 +52,9 @@ def without_passages(df: DataFrame, passages: DataFrame, doc_id: str = "doc_id",
 
     ``kept`` holds the words that stay, joined by one blank. All rows and other columns stay.
     """
-    spans = passages.select(F.col("doc_id").alias("_passage_id"), "spans")
+    spans = passages.select(F.col("doc_id").alias("_passage_id"), F.col("spans").alias("_spans"))
     joined = df.join(spans, df[doc_id] == F.col("_passage_id"), "left").drop("_passage_id")
-    plain = joined.withColumn("_both", F.struct(F.col(text).alias("text"), "spans")).drop("spans")
+    plain = joined.withColumn("_both", F.struct(F.col(text).alias("text"), F.col("_spans").alias("spans"))).drop("_spans")
 
     def compute(both: pa.Array) -> list[pa.Array]:
         kept, total, removed = [], [], []
