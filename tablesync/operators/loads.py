@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tablesync.operators.catalog import partition_overwrite, quote, table_info
 from tablesync.operators.lineage import append_lineage, lineage_rows
-from tablesync.operators.tables import create_table, drop_table, stage_batch
+from tablesync.operators.partitions import register_batch_partitions
+from tablesync.operators.tables import create_table, drop_table, spread_by_keys, stage_batch
 from tablesync.operators.transforms import conform, load_date_text
 
 
@@ -85,6 +86,28 @@ def load_since_watermark(
     return new_mark
 
 
+def append_by_date(rows: DataFrame, target: str, date_column: str) -> None:
+    """Append rows to a table partitioned by ``date_column``, gathered by date so that each date gets few files."""
+    schema = rows.sparkSession.table(target).schema
+    spread_by_keys(conform(rows, schema), [date_column]).write.insertInto(target)
+
+
+def without_stored(rows: DataFrame, target: str, date_column: str, key: str) -> DataFrame:
+    """The rows whose ``(date, key)`` the target does not hold yet.
+
+    A run that stopped may have left complete files in a date that the catalog does not list yet,
+    so the batch's dates are registered first. Only their partitions are read, and only the key.
+    """
+    spark = rows.sparkSession
+    register_batch_partitions(spark, target, rows)
+    spark.catalog.refreshTable(target)
+    days = [row[0] for row in rows.select(date_column).distinct().toLocalIterator()]
+    touched = F.col(date_column).isin([day for day in days if day is not None])
+    touched = touched | F.col(date_column).isNull() if None in days else touched
+    stored = spark.table(target).where(touched).select(F.col(date_column).alias("_date"), F.col(key).alias("_key"))
+    return rows.join(stored, rows[date_column].eqNullSafe(F.col("_date")) & (rows[key] == F.col("_key")), "left_anti")
+
+
 def write_by_event_date(
     spark: SparkSession, batch: DataFrame, target: str, time_column: str = "create_time",
     date_column: str = "event_date", key: str = "id",
@@ -92,20 +115,13 @@ def write_by_event_date(
     """Write a batch into a table partitioned by the calendar date of ``time_column``.
 
     Only the partitions of the dates the batch's rows fall on are touched: the batch rows
-    whose ``(date, id)`` is not stored yet are appended to them. Finding those reads just
-    the id column of the touched dates (dynamic partition pruning on the date), never
-    whole partitions, so late rows cost no rewrite of their old day. Rerunning a batch
-    appends nothing, and a failed write commits nothing, so no staging is needed.
+    whose ``(date, id)`` is not stored yet are appended to them, so late rows cost no rewrite
+    of their old day. Rerunning a batch appends nothing, wherever an earlier run stopped.
     """
     rows = batch.withColumn(date_column, F.to_date(F.col(time_column)))
     if not spark.catalog.tableExists(target):
-        create_table(rows, target, [date_column])
-        return
-    current = spark.table(target)
-    dates = rows.select(date_column).distinct()
-    present = current.join(dates, date_column, "left_semi").select(date_column, key)
-    new = rows.join(present, [date_column, key], "left_anti")
-    conform(new, current.schema).write.insertInto(target)
+        create_table(rows.limit(0), target, [date_column])
+    append_by_date(without_stored(rows, target, date_column, key), target, date_column)
 
 
 def backfill_dates(

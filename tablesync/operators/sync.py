@@ -240,8 +240,12 @@ def sync_all(
         if not row["valid"]:
             results[i] = ident + ("rejected", 0, 0)
             continue
-        spec = JobSpec.from_row(row)
-        target = target_for(spec.target_db, spec.target_table) if target_for else spec.target_name
+        try:
+            spec = JobSpec.from_row(row)
+            target = target_for(spec.target_db, spec.target_table) if target_for else spec.target_name
+        except Exception:  # one unusable control row does not stop the others
+            results[i] = ident + ("failed", 0, 0)
+            continue
         by_target[target.lower()].append((i, spec, ident))
     lock = threading.Lock()
 

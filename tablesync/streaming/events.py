@@ -5,19 +5,21 @@ recorded; the sink makes that replay harmless. Before writing batch ``b`` the fi
 it records ``b`` as started in a small log under the query's checkpoint (one folder per
 batch). A replay of a started batch first removes from the batch the ids already present
 in the partitions it touches (rows an earlier attempt wrote, in full or cut off), so no
-row is lost or written twice. Only replays pay for that id lookup. Partitions are appended
-through the catalog, which registers new ones as they appear.
+row is lost or written twice. Only replays pay for that id lookup. The empty table is created
+before the first batch, and a replay registers the dates it touches before it looks for ids.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablesync.operators.catalog import checkpoint_dir
+from tablesync.operators.loads import append_by_date, without_stored
 from tablesync.operators.tables import create_table
-from tablesync.operators.transforms import conform
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names in ``spark.checkpoint.dir``."""
@@ -41,7 +43,9 @@ class ExactlyOnceAppend:
     def _states(self, spark: SparkSession, batch_id: int) -> set[str]:
         try:
             marks = spark.read.schema("state string").parquet(self._batch_log(batch_id))
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # an unreadable log does not mean that the batch never started
             return set()
         return {r["state"] for r in marks.select("state").distinct().collect()}
 
@@ -51,25 +55,18 @@ class ExactlyOnceAppend:
         )
 
     def write(self, rows: DataFrame) -> None:
-        spark = rows.sparkSession
-        if not spark.catalog.tableExists(self.target):
-            create_table(rows, self.target, [self.partition_by])
-        else:
-            conform(rows, spark.table(self.target).schema).write.insertInto(self.target)
+        append_by_date(rows, self.target, self.partition_by)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Work in the batch's own session, whose catalog caches see this sink's writes.
         spark = batch.sparkSession
-        states = self._states(spark, batch_id)
-        rows = batch
-        if "started" in states and spark.catalog.tableExists(self.target):
-            spark.catalog.refreshTable(self.target)
-            touched = rows.select(self.partition_by).distinct()
-            present = spark.table(self.target).join(touched, self.partition_by, "left_semi").select(self.key)
-            rows = rows.join(present, self.key, "left_anti")
+        if not spark.catalog.tableExists(self.target):
+            create_table(batch.limit(0), self.target, [self.partition_by])
+        if "started" in self._states(spark, batch_id):
+            batch = without_stored(batch, self.target, self.partition_by, self.key)
         else:
             self._mark(spark, batch_id, "started")
-        self.write(rows)
+        self.write(batch)
 
 
 def append_events(

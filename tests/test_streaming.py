@@ -1,7 +1,9 @@
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
+from tablesync.operators.catalog import table_info
 from tablesync.operators.changes import apply_changes
 from tablesync.streaming.changes import ChangeLogApplier, apply_change_stream, read_current
 from tablesync.streaming.events import ExactlyOnceAppend, append_events, checkpoint_root, read_target
@@ -52,7 +54,26 @@ def test_event_stream_exactly_once_across_restarts(spark, db, tmp_path):
     assert got.where(F.col("event_date") != F.to_date("create_time")).count() == 0
 
 
-import pytest
+def test_replay_finds_files_of_an_unregistered_date(spark, db):
+    df = spark.sql("SELECT id, date'2026-03-01' AS event_date FROM range(4)")
+    log = f"{checkpoint_root(spark)}/{uuid.uuid4().hex}"
+    sink = ExactlyOnceAppend(spark, f"{db}.ev", "event_date", "id", log)
+    sink(df.limit(0), 0)
+    # Made up for the test: a stopped run wrote its files but did not register their partition.
+    sink._mark(spark, 1, "started")
+    location = table_info(spark, f"{db}.ev").location
+    df.where("id < 2").select("id").write.parquet(f"{location}/event_date=2026-03-01")
+    sink(df, 1)
+    assert sorted(row.id for row in read_target(spark, f"{db}.ev").collect()) == [0, 1, 2, 3]
+
+
+def test_an_unreadable_log_is_not_taken_for_a_new_batch(spark, db, tmp_path):
+    sink = ExactlyOnceAppend(spark, f"{db}.ev", "event_date", "id", str(tmp_path))
+    (tmp_path / "batch_id=3").mkdir()
+    (tmp_path / "batch_id=3" / "part-0.parquet").write_text("damaged on purpose by this test")
+    with pytest.raises(Exception):
+        sink(spark.sql("SELECT 1L AS id, date'2026-03-01' AS event_date"), 3)
+    assert read_target(spark, f"{db}.ev").count() == 0
 
 
 @pytest.mark.parametrize("fold_every", [0, 2])
