@@ -23,8 +23,9 @@ from tablesync.llm.windows import Windows, single_windows, window_runs
 
 #: Bytes in an anchor block.
 BLOCK = 64
-#: Different texts around one anchor that one task compares; anchors with more are spread over tasks.
-TOGETHER = 200
+#: Different texts around one anchor that one task compares: about as many as fill a collection.
+#: Anchors with more are spread over tasks.
+TOGETHER = 1500
 #: Bytes of text merged at once.
 COLLECTION = 1 << 20
 
