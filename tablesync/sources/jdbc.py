@@ -1,11 +1,9 @@
 """Read a relational source table over JDBC, whole or in N parallel range-split parts.
 
-A plain read is one task on one connection. Given a numeric split column, the read is
-cut into N ranges issued as N queries in parallel. The ranges only spread rows across
-tasks; they never filter: the first part also takes every value below the lower bound
-and NULL, the last every value from its start up, so the union is exactly one full read
-for any bounds (narrower or wider than the data, or equal) and any N. Each part runs
-in its own transaction, so a split read is not one snapshot of a changing table.
+A plain read is one task on one connection. Given a numeric split column, Spark cuts the
+read into up to N ranges and issues one query for each. The bounds only spread rows across
+tasks; they never filter. Each part runs in its own transaction, so a split read is not one
+snapshot of a changing table.
 """
 
 from __future__ import annotations
@@ -15,26 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tablesync.operators.transforms import drop_length_limits
 
 
-def split_predicates(column: str, lower: int, upper: int, parts: int, quote_char: str = '"') -> list[str]:
-    """``parts`` WHERE clauses over ``column`` that cover every row exactly once.
-
-    With bounds closer together than ``parts``, the stride is 1 and later parts are
-    empty ranges, so the read still runs as ``parts`` tasks.
-    """
-    if parts < 1:
-        raise ValueError("parts must be at least 1")
-    if upper < lower:
-        lower, upper = upper, lower
-    if parts == 1:
-        return ["1 = 1"]
-    stride = max(1, -(-(upper - lower) // parts))
-    cuts = [lower + stride * i for i in range(1, parts)]
-    q = f"{quote_char}{column}{quote_char}"
-    preds = [f"{q} < {cuts[0]} OR {q} IS NULL"]
-    for lo, hi in zip(cuts, cuts[1:]):
-        preds.append(f"{q} >= {lo} AND {q} < {hi}")
-    preds.append(f"{q} >= {cuts[-1]}")
-    return preds
+def quoted_for(spark: SparkSession, url: str, column: str) -> str:
+    """``column`` quoted as the database behind ``url`` expects it."""
+    return spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(column)
 
 
 def read_jdbc(
@@ -50,7 +31,6 @@ def read_jdbc(
     num_partitions: int = 1,
     fetch_size: int = 10_000,
     options: dict[str, str] | None = None,
-    quote_char: str = '"',
 ) -> DataFrame:
     """Read ``table`` with its own column names, order and types.
 
@@ -64,20 +44,15 @@ def read_jdbc(
     if password is not None:
         props["password"] = password
     props.update(options or {})
+    reader = spark.read.format("jdbc").options(url=url, **props)
     if split_column and num_partitions > 1:
         if lower_bound is None or upper_bound is None:
-            bounds = (
-                spark.read.format("jdbc").options(url=url, **props)
-                .option("query", f"SELECT MIN({quote_char}{split_column}{quote_char}) AS lo, "
-                        f"MAX({quote_char}{split_column}{quote_char}) AS hi FROM {table}")
-                .load().first()
-            )
-            lower_bound = bounds["lo"] if lower_bound is None else lower_bound
-            upper_bound = bounds["hi"] if upper_bound is None else upper_bound
-        lo = int(lower_bound if lower_bound is not None else 0)
-        hi = int(upper_bound if upper_bound is not None else lo)
-        df = spark.read.jdbc(url, table, predicates=split_predicates(split_column, lo, hi, num_partitions, quote_char),
-                             properties=props)
-    else:
-        df = spark.read.format("jdbc").options(url=url, dbtable=table, **props).load()
-    return drop_length_limits(df)
+            column = quoted_for(spark, url, split_column)
+            bounds = reader.option("query", f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}").load().first()
+            lower_bound = bounds[0] if lower_bound is None else lower_bound
+            upper_bound = bounds[1] if upper_bound is None else upper_bound
+        reader = spark.read.format("jdbc").options(url=url, **props)
+        if lower_bound is not None and upper_bound is not None:
+            reader = reader.options(partitionColumn=split_column, numPartitions=num_partitions,
+                                    lowerBound=int(lower_bound), upperBound=int(upper_bound))
+    return drop_length_limits(reader.option("dbtable", table).load())

@@ -1,21 +1,12 @@
-import pytest
 from pyspark.sql import functions as F
 
 from tablesync.operators.transforms import drop_length_limits
-from tablesync.sources.jdbc import split_predicates
+from tablesync.sources.jdbc import quoted_for
 
 
-@pytest.mark.parametrize("lower,upper,parts", [(0, 100, 4), (40, 60, 5), (-1000, 10**6, 7), (50, 50, 3), (0, 10, 50),
-                                               (100, 0, 2), (0, 100, 1)])
-def test_predicates_cover_every_row_once(spark, lower, upper, parts):
-    ids = [None, -5, 0, 1, 17, 49, 50, 51, 99, 100, 101, 5000]
-    df = spark.createDataFrame([(i,) for i in ids], "id long")
-    preds = split_predicates("id", lower, upper, parts, quote_char="`")
-    assert len(preds) == parts
-    seen = []
-    for p in preds:
-        seen += [r[0] for r in df.where(F.expr(p)).collect()]
-    assert sorted(seen, key=lambda x: (x is None, x)) == sorted(ids, key=lambda x: (x is None, x))
+def test_columns_are_quoted_for_each_database(spark):
+    assert quoted_for(spark, "jdbc:mysql://source/shop", "id") == "`id`"
+    assert quoted_for(spark, "jdbc:postgresql://source/shop", "id") == '"id"'
 
 
 def test_drop_length_limits(spark):

@@ -1,11 +1,10 @@
-"""Property tests: directory escaping round-trips, split predicates partition every id."""
+"""Property tests: directory escaping round-trips."""
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablesync.functions.keys import escape_path_value, unescape_path_value
-from tablesync.sources.jdbc import split_predicates
 
 SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -20,15 +19,3 @@ def test_escape_round_trip(spark, values):
     for r in out:
         assert r["b"] == r["v"]
         assert "/" not in r["e"] and ":" not in r["e"] and "=" not in r["e"]
-
-
-@SETTINGS
-@given(st.integers(-10**6, 10**6), st.integers(-10**6, 10**6), st.integers(1, 40),
-       st.lists(st.one_of(st.none(), st.integers(-2 * 10**6, 2 * 10**6)), min_size=1, max_size=30))
-def test_split_predicates_cover_once(spark, lower, upper, parts, ids):
-    preds = split_predicates("id", lower, upper, parts, quote_char="`")
-    assert len(preds) == parts
-    df = spark.createDataFrame([(i,) for i in ids], "id long")
-    tagged = df.select("id", *[F.expr(p).alias(f"p{j}") for j, p in enumerate(preds)])
-    for r in tagged.collect():
-        assert sum(bool(r[f"p{j}"]) for j in range(parts)) == 1
