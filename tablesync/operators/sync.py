@@ -138,6 +138,11 @@ def sync_table(
             if drift.any:
                 rebuild_table(arranged(batch), target, keys, rebalance=spread)
                 written, action = spark.table(target), "rebuild"
+            elif not info.managed:
+                # The files of an external table stay where they are: stage, then overwrite.
+                staging = stage_batch(batch, target)
+                overwrite_table(spark, arranged(spark.table(staging)), target, rebalance=spread)
+                written, action = spark.table(target), "reload"
             else:
                 # Same columns: the batch, fitted to the table's schema, is written in full
                 # as a replacement and swapped in, so a failed read leaves the old rows.

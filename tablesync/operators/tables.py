@@ -134,10 +134,34 @@ def _without(schema: StructType, name: str) -> StructType:
     return StructType([f for f in schema.fields if f.name.lower() != name.lower()])
 
 
+def copy_definition(spark: SparkSession, source: str, target: str) -> None:
+    """Give ``target`` the comment, properties and column comments of ``source``.
+
+    Columns that ``target`` lacks are passed over.
+    """
+    def text(value: str) -> str:
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(source)}")
+    details = described.where("col_name = 'Comment'").collect()
+    if details:
+        spark.sql(f"COMMENT ON TABLE {quote(target)} IS {text(details[-1]['data_type'])}")
+    kept = [r for r in spark.sql(f"SHOW TBLPROPERTIES {quote(source)}").collect() if r["key"] != "transient_lastDdlTime"]
+    if kept:
+        pairs = ", ".join(f"{text(r['key'])} = {text(r['value'])}" for r in kept)
+        spark.sql(f"ALTER TABLE {quote(target)} SET TBLPROPERTIES ({pairs})")
+    columns = {c.lower() for c in table_info(spark, target).data_columns}
+    for field in spark.table(source).schema.fields:
+        if field.metadata.get("comment") and field.name.lower() in columns:
+            spark.sql(f"ALTER TABLE {quote(target)} ALTER COLUMN {quote(field.name)} COMMENT {text(field.metadata['comment'])}")
+
+
 def rebuild_table(
     df: DataFrame, target: str, keys: Sequence[str] = (), *, rebalance: bool = True, constant_keys: Sequence[str] = ()
 ) -> str:
-    """Replace ``target`` by a table built from the batch, with the batch's schema.
+    """Replace ``target`` by a managed table built from the batch, with the batch's schema.
+
+    Comments and table properties carry over.
 
     The replacement is written completely under a fresh name before the old table is
     dropped, so a failed read or write leaves the old table readable and unchanged.
@@ -147,6 +171,7 @@ def rebuild_table(
     spark = df.sparkSession
     replacement = sibling_name(target, "rebuild")
     create_table(df, replacement, keys, rebalance=rebalance, constant_keys=constant_keys)
+    copy_definition(spark, target, replacement)
     drop_table(spark, target)
     spark.sql(f"ALTER TABLE {quote(replacement)} RENAME TO {quote(target)}")
     if keys:

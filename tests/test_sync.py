@@ -268,3 +268,25 @@ def test_length_limits_do_not_reach_the_target(spark, db):
     longer = spark.createDataFrame([(2, "a much longer code")], "id int, code string")
     sync_table(spark, longer, sp, target=f"{db}.codes")
     assert spark.table(f"{db}.codes").first()["code"] == "a much longer code"
+
+
+@pytest.mark.parametrize("external", [False, True])
+def test_reload_keeps_the_definition(spark, db, external, tmp_path):
+    table = f"{db}.people"
+    where = f"LOCATION '{tmp_path}/people'" if external else ""
+    spark.sql(f"CREATE TABLE {table} (id int COMMENT 'it''s the key', name string, region string) USING parquet "
+              f"{where} COMMENT 'who buys' TBLPROPERTIES ('owner_team' = 'crm')")
+
+    def definition():
+        found = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+        comments = [f.metadata.get("comment") for f in spark.table(table).schema.fields]
+        team = spark.sql(f"SHOW TBLPROPERTIES {table} ('owner_team')").first()["value"]
+        return [found[k] for k in ("Comment", "Type", "Location")], comments, team
+
+    before = definition()
+    assert before[1][0]
+    for data in (A, B):
+        assert run(spark, db, batch(spark, data), spec("flat")).action == "reload"
+        assert rows(spark.table(table)) == rows(batch(spark, data))
+        assert definition() == before
+    assert not [t for t in spark.catalog.listTables(db) if "__" in t.name]
