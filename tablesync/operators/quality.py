@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from tablesync.functions.keys import blank_to_null
+from tablesync.operators.tables import drop_table, stage_batch
 
 
 def dedupe_copies(df: DataFrame, id_column: str = "id") -> DataFrame:
@@ -117,8 +118,14 @@ def check_rows(df: DataFrame, id_column: str = "id", checks=EVENT_CHECKS) -> Dat
 def load_with_quarantine(
     spark: SparkSession, batch: DataFrame, target: str, quarantine: str, checks=EVENT_CHECKS
 ) -> None:
-    """Append good rows to ``target`` unchanged and bad rows, with ``rules``, to ``quarantine``."""
-    checked = with_json_verdict(batch, "extra").withColumn("rules", failed_checks(checks)).drop(JSON_VERDICT)
+    """Append good rows to ``target`` unchanged and bad rows, with ``rules``, to ``quarantine``.
+
+    The checked batch is staged first, so both tables are written from the same read of
+    the source, and every row lands in exactly one of them even if the source changes.
+    """
+    staging = stage_batch(
+        with_json_verdict(batch, "extra").withColumn("rules", failed_checks(checks)).drop(JSON_VERDICT), target)
+    checked = spark.table(staging)
     good = checked.where(F.size("rules") == 0).drop("rules")
     bad = checked.where(F.size("rules") > 0)
     for rows, name in ((good, target), (bad, quarantine)):
@@ -127,6 +134,7 @@ def load_with_quarantine(
             writer.insertInto(name)
         else:
             writer.saveAsTable(name)
+    drop_table(spark, staging)
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -198,28 +206,29 @@ def infer_text_types(df: DataFrame, table_name: str) -> DataFrame:
 
 def compare_partitions(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Per partition key value: row counts on both sides and whether the rows are equal
-    as multisets (all columns, repeats counted, NULL equal to NULL).
+    as multisets (all columns, repeats counted, NULL equal to NULL; blank keys are NULL).
 
-    Both sides are tagged +1 / -1 and grouped by every column in a single shuffle; any
-    group whose tags do not cancel marks its partition as different.
+    Each side is read once. Every row is reduced to two 64-bit hashes, which the target
+    subtracts from the source's sums, so only one small row per task and partition is
+    shuffled. Different rows pass as equal only if both hash sums collide.
     """
     cols = source.columns
-    target = target.select(*cols)
-    k = blank_to_null(F.col(key))
-    tagged = source.select(*cols, F.lit(1).alias("__side")).unionByName(target.select(*cols, F.lit(-1).alias("__side")))
-    diffs = (
-        tagged.groupBy(*cols).agg(F.sum("__side").alias("__net"))
-        .where(F.col("__net") != 0)
-        .select(k.alias(key)).distinct().withColumn("__differs", F.lit(True))
-    )
-    counts = tagged.groupBy(k.alias(key)).agg(
-        F.count(F.when(F.col("__side") == 1, 1)).alias("source_rows"),
-        F.count(F.when(F.col("__side") == -1, 1)).alias("target_rows"),
-    )
-    joined = counts.join(diffs, counts[key].eqNullSafe(diffs[key]), "left").select(
-        counts[key], "source_rows", "target_rows", F.col("__differs")
+    values = [blank_to_null(F.col(c)) if c.lower() == key.lower() else F.col(c) for c in cols]
+    # Hashing skips NULLs, so each column's NULL flag is hashed as well.
+    row = [*values, *[v.isNull() for v in values]]
+
+    def hashed(df: DataFrame, sign: int) -> DataFrame:
+        return df.select(
+            blank_to_null(F.col(key)).alias(key), F.lit(sign).alias("side"),
+            *[(F.xxhash64(F.lit(seed), *row).cast("decimal(28,0)") * sign).cast("decimal(28,0)").alias(f"hash{seed}")
+              for seed in (1, 2)],
+        )
+
+    return hashed(source, 1).unionByName(hashed(target, -1)).groupBy(key).agg(
+        F.count_if(F.col("side") == 1).alias("source_rows"),
+        F.count_if(F.col("side") == -1).alias("target_rows"),
+        ((F.sum("side") == 0) & (F.sum("hash1") == 0) & (F.sum("hash2") == 0)).alias("matches"),
     )
-    return joined.select(key, "source_rows", "target_rows", F.col("__differs").isNull().alias("matches"))
 
 
 def compare_counts(source: DataFrame, target: DataFrame, key: str) -> DataFrame:

@@ -61,7 +61,7 @@ def test_compare_partitions_and_counts(spark):
                                  (5, "c", 0.0)], "id int, k string, v double")
     got = {r["k"]: (r["source_rows"], r["target_rows"], r["matches"])
            for r in quality.compare_partitions(src, tgt.select("k", "id", "v"), "k").collect()}
-    assert got == {"a": (2, 2, False), "b": (2, 2, True), None: (1, 1, False), "c": (0, 1, False)}
+    assert got == {"a": (2, 2, False), "b": (2, 2, True), None: (1, 1, True), "c": (0, 1, False)}
     counts = {r["k"]: r["status"] for r in quality.compare_counts(src, tgt.where("id != 1"), "k").collect()}
     assert counts == {"a": "mismatch", "b": "match", None: "match", "c": "extra"}
 
@@ -91,3 +91,15 @@ def test_json_object_verdict_is_strict(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(cases)], "id int, extra string")
     got = {r["extra"]: r[quality.JSON_VERDICT] for r in quality.with_json_verdict(df, "extra").collect()}
     assert got == cases
+
+
+def test_quarantine_splits_one_staged_batch(spark, db):
+    # Made-up events: the second was updated before it was created.
+    df = spark.sql("""SELECT id, '{}' AS extra, TIMESTAMP_NTZ'2026-03-02 00:00:00' AS create_time,
+                             IF(id = 2, TIMESTAMP_NTZ'2026-03-01 00:00:00', NULL) AS update_time FROM VALUES (1), (2), (3) t(id)""")
+    checks = {"time_order": quality.EVENT_CHECKS["time_order"]}
+    quality.load_with_quarantine(spark, df, f"{db}.good", f"{db}.held", checks)
+    assert sorted(r["id"] for r in spark.table(f"{db}.good").collect()) == [1, 3]
+    assert [(r["id"], r["rules"]) for r in spark.table(f"{db}.held").collect()] == [(2, ["time_order"])]
+    assert {t.name for t in spark.catalog.listTables(db)} >= {"good", "held"}
+    assert not [t for t in spark.catalog.listTables(db) if "__staging_" in t.name]
