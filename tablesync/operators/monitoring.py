@@ -18,7 +18,8 @@ def robust_anomalies(volumes: DataFrame, group: list[str], value: str = "volume"
     """Flag values far from their group's median, scaled by the median absolute deviation.
 
     ``score = |value - median| / (1.4826 * MAD)``, the scale floored at 10% of the median
-    (and at 1) so a perfectly regular history does not flag every small change.
+    (and at 1) so a perfectly regular history does not flag every small change. A value of
+    0 in a group that usually has more is always flagged.
     """
     med = volumes.groupBy(*group).agg(F.percentile_approx(value, 0.5, 10000).alias("median"))
     dev = volumes.join(med, group).withColumn("__dev", F.abs(F.col(value) - F.col("median")))
@@ -27,17 +28,31 @@ def robust_anomalies(volumes: DataFrame, group: list[str], value: str = "volume"
     scored = dev.join(mad, group).withColumn("score", F.col("__dev") / scale)
     return scored.select(
         *[c for c in volumes.columns], F.col("median").cast("double"), F.col("mad").cast("double"),
-        "score", (F.col("score") > ANOMALY_SCORE).alias("is_anomaly"),
+        "score", ((F.col("score") > ANOMALY_SCORE) | ((F.col(value) == 0) & (F.col("median") > 0))).alias("is_anomaly"),
     )
 
 
+def with_missing_days(volumes: DataFrame, group: list[str], day: str = "load_date", value: str = "volume") -> DataFrame:
+    """Add a row of volume 0 for every day without a load, from a series' first day to its last.
+
+    Only series with loads on more than half of those days are filled; a weekly load is
+    not late on the six days between.
+    """
+    spans = volumes.dropna(subset=[*group, day]).groupBy(*group).agg(
+        F.min(day).alias("first"), F.max(day).alias("last"), F.count_distinct(day).alias("loaded"))
+    daily = spans.where(2 * F.col("loaded") > F.date_diff("last", "first") + 1)
+    days = daily.select(*group, F.explode(F.sequence("first", "last")).alias(day))
+    missing = days.join(volumes, [*group, day], "left_anti")
+    return volumes.unionByName(missing.withColumn(value, F.lit(0.0)))
+
+
 def ledger_volumes(ledger: DataFrame) -> DataFrame:
-    """Partitions logged per target and load date (dated labels only)."""
+    """Partitions logged per target and load date (dated labels only); reruns count once."""
     day = label_load_date(F.col("hivepartition"))
     return (
         ledger.where(day.isNotNull())
         .groupBy(F.lit("partitions_logged").alias("measure"), F.col("hivetable").alias("name"), day.alias("load_date"))
-        .agg(F.count(F.lit(1)).cast("double").alias("volume"))
+        .agg(F.count_distinct("hivepartition").cast("double").alias("volume"))
     )
 
 

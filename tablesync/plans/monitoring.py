@@ -13,12 +13,13 @@ def load_volume_anomaly(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Two daily volumes are learned from history: partitions logged per target in the
     lineage ledger, and source rows per event date of the event table. Each day is
-    scored against its series' median and MAD.
+    scored against its series' median and MAD; a day without any load has volume 0.
     """
     volumes = monitoring.ledger_volumes(read_table(spark, source_dir, "sync_ledger")).unionByName(
         monitoring.source_volumes(read_table(spark, source_dir, "event_info"), "retail_ods.event_info", "create_time")
     )
-    return monitoring.robust_anomalies(volumes, ["measure", "name"])
+    series = ["measure", "name"]
+    return monitoring.robust_anomalies(monitoring.with_missing_days(volumes, series), series)
 
 
 def personal_column_detection(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -82,3 +82,14 @@ def test_partition_profiles_one_scan_many_lists(spark):
     got = {tuple(r["keys"]): (r["rows"], r["partitions"], r["largest_share"])
            for r in profiling.partition_profiles(df, [["k", "j"], ["k"], [], ["j"]]).collect()}
     assert got == {("k", "j"): (4, 2, 0.75), ("k",): (4, 2, 0.75), (): (4, 1, 1.0), ("j",): (4, 2, 0.75)}
+
+
+def test_missing_days_are_flagged_and_reruns_are_not(spark):
+    # Made-up ledger: one load a day, none on the 10th, and the load of the 5th ran three times.
+    days = [d for d in range(1, 21) if d != 10] + [5, 5]
+    ledger = spark.createDataFrame([("s.t", "w.t", f"load_date='2026-03-{d:02d}'") for d in days],
+                                   "mysqltable string, hivetable string, hivepartition string")
+    series = ["measure", "name"]
+    volumes = monitoring.with_missing_days(monitoring.ledger_volumes(ledger), series)
+    flagged = monitoring.robust_anomalies(volumes, series).where("is_anomaly").collect()
+    assert [(r["load_date"], r["volume"]) for r in flagged] == [(dt.date(2026, 3, 10), 0.0)]
