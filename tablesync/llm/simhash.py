@@ -93,7 +93,11 @@ def fingerprint_keys(prints: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarr
 
 
 def shared_keys(prints: DataFrame) -> DataFrame:
-    """Those fingerprints (distinct, column ``print``) that share a key with another one."""
+    """Those fingerprints (distinct, column ``print``) that share a key with another one.
+
+    Shared keys are few beside all keys. They are stored before the join, so that Spark knows
+    their size and sends them to the fingerprints instead of shuffling every key a second time.
+    """
     patterns = golay_patterns()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +107,7 @@ def shared_keys(prints: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(values[row])], names=["key", "print"])
 
     keyed = prints.select("print").mapInArrow(run, "key long, print long")
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    shared = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
     return keyed.join(shared, "key").select("print").distinct()
 
 
