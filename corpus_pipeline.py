@@ -41,8 +41,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of at most 2048 tokens."""
-    return jobs.packing_plan(docs)
+    """Tokenize the documents and pack them into sequences of at most 2048 tokens, ids included."""
+    return jobs.packed_sequences(docs)
 
 
 STAGES = [

@@ -48,11 +48,15 @@ def packed_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str |
     return packing_plan(read(spark, source_dir, "documents"), tokenizer_dir)
 
 
+def packed_sequences(documents: DataFrame, tokenizer_dir: str | None = None, checksums: bool = False) -> DataFrame:
+    """The training sequences of the documents: each piece's ids, or with ``checksums`` their CRC-32."""
+    with open(vocabulary("word_bpe_49k.json", tokenizer_dir), encoding="utf-8") as file:
+        return packing.pack_texts(documents.select("doc_id", "text"), file.read(), end_id=1, longest=2048, checksums=checksums)
+
+
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies, with a checksum of its ids."""
-    with open(vocabulary("word_bpe_49k.json", tokenizer_dir), encoding="utf-8") as file:
-        pieces = packing.pack_texts(documents.select("doc_id", "text"), file.read(), end_id=1, longest=2048, checksums=True)
-    return pieces.select(
+    return packed_sequences(documents, tokenizer_dir, checksums=True).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"), "bucket",
     )
 
