@@ -1,14 +1,16 @@
 """Finding licence notices by conditional compression.
 
-Lines that mention licensing are candidate blocks. Each block is compressed on its own and with each
-template as a zstandard raw dictionary; the template that saves the most bytes explains the block
-best. The leading templates are confirmed by their exact differences in wording, so versions and
-variants that compress alike are told apart.
+A notice may differ from its template in a few words. If the template is cut into one piece more
+than that, one piece stands in the notice unchanged, so places where a piece occurs are all the
+places to look at. The words there are compressed on their own and with the template as a zstandard
+raw dictionary. Where the template saves a significant share of the bytes, the exact differences in
+wording confirm it, so versions and variants that compress alike are told apart.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -20,82 +22,134 @@ from pyspark.sql import functions as F
 from tablesync.llm.batches import SLICE_BYTES, slices
 from tablesync.llm.license_texts import TEMPLATES
 
-#: Parts of words that every notice has, in lower case.
-HINTS = ("licen", "permission", "redistribut", "free software")
-#: A sentence ends at a line break or before a blank and a capital letter or bracket.
-SENTENCE = re.compile(r"[^\n]+?(?:[.!?](?=\s+[A-Z(\"])|(?=\n)|$)\s*")
-WORD = re.compile(r"[^\W_]+")
-#: Templates whose wording is compared, best first; share of a template's words that may differ.
-LEADING, DIFFERENT = 5, 0.1
-#: Sentences beside a candidate belong to its block if this share of their words occurs in templates.
-LEGAL = 0.8
+#: Letters and numbers are words of their own, so "GPLv2" and "GPL v2.0" nearly agree.
+WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
+#: Words that are passed over.
+ARTICLES = {"the", "a", "an", "either"}
+SPELLINGS = {"licence": "license", "licences": "licenses", "licenced": "licensed", "https": "http"}
+#: Share of a template's words that may differ.
+DIFFERENT = 0.1
+#: Share of bytes that a template saves at least on a notice of its wording.
+SIGNIFICANT = 0.2
+
+
+def plain_word(word: str) -> str:
+    """A word as it is compared: lower case, one spelling, numbers without a final ".0"."""
+    word = word.lower()
+    while word.endswith(".0"):
+        word = word[:-2]
+    return SPELLINGS.get(word, word)
+
+
+def plain_words(text: str) -> list[str]:
+    return [word for word in map(plain_word, WORD.findall(text)) if word not in ARTICLES]
 
 
 class LicenseFinder:
-    """Finds the notices in a text; remembers blocks that it has judged, as notices repeat a lot."""
+    """Finds the notices in a text; remembers wordings that it has judged, as notices repeat a lot."""
 
     def __init__(self, templates: list[tuple[str, str]]):
-        self.templates = [(name, WORD.findall(text.lower())) for name, text in templates]
+        unique = dict.fromkeys((name, tuple(plain_words(text))) for name, text in templates)
+        self.templates = [(name, list(words)) for name, words in unique if words]
         self.plain = zstandard.ZstdCompressor(level=3)
-        self.given = [
-            zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-            for _, words in self.templates
-        ]
-        self.vocabulary = {word for _, words in self.templates for word in words}
-        self.known: dict[str, tuple | None] = {}
-
-    def judge(self, block: str) -> tuple | None:
-        """Licence, share of bytes saved, and the words missing and added, or None if no template fits."""
-        words = WORD.findall(block.lower())
+        #: By a piece's longest word: by that word's place and the piece's length, the templates and places of each piece.
+        self.pieces: dict[str, dict] = defaultdict(lambda: defaultdict(lambda: defaultdict(list)))
+        for at, (_, words) in enumerate(self.templates):
+            parts = int(DIFFERENT * len(words)) + 1
+            cuts = [len(words) * part // parts for part in range(parts + 1)]
+            for start, end in zip(cuts, cuts[1:]):
+                longest = max(range(start, end), key=lambda k: len(words[k]))
+                self.pieces[words[longest]][longest - start, end - start][tuple(words[start:end])].append((at, start))
+        self.known: dict[tuple, tuple | None] = {}
+
+    def saved(self, wanted: list[str], words: list[str]) -> float:
+        """Share of bytes that the wanted words save when the others are compressed."""
         data = " ".join(words).encode()
-        alone = len(self.plain.compress(data))
-        saved = [1 - len(given.compress(data)) / alone for given in self.given]
-        fitting = []
-        for at in sorted(range(len(saved)), key=lambda at: (-saved[at], at))[:LEADING]:
-            name, wanted = self.templates[at]
-            steps = SequenceMatcher(None, wanted, words, autojunk=False).get_opcodes()
-            # Text before and after the notice is not part of it.
-            inner = [step for k, step in enumerate(steps) if step[0] != "insert" or 0 < k < len(steps) - 1]
-            missing = [word for kind, a, b, _, _ in inner if kind != "equal" for word in wanted[a:b]]
-            added = [word for kind, _, _, a, b in inner if kind != "equal" for word in words[a:b]]
-            if len(missing) + len(added) <= DIFFERENT * len(wanted):
-                # The fewest differences win, then the longest wording.
-                fitting.append((len(missing) + len(added), -len(wanted), at, name, round(saved[at], 4), missing, added))
-        return min(fitting)[3:] if fitting else None
+        given = zstandard.ZstdCompressionDict(" ".join(wanted).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return round(1 - len(zstandard.ZstdCompressor(level=3, dict_data=given).compress(data)) / len(self.plain.compress(data)), 4)
+
+    def judge(self, at: int, wording: str) -> tuple | None:
+        """First and last word of the notice, bytes saved, and the words missing and added, or None if template ``at`` does not fit."""
+        wanted, words = self.templates[at][1], wording.split()
+        saved = self.saved(wanted, words)
+        if saved < SIGNIFICANT:
+            return None
+        steps = SequenceMatcher(None, wanted, words, autojunk=False).get_opcodes()
+        first, last = 0, len(words)
+        # Text before and after the notice is not part of it.
+        kind, a, b, c, d = steps[0]
+        if kind != "equal":
+            first = max(c, d - (b - a))
+            steps[0] = kind, a, b, first, d
+        kind, a, b, c, d = steps[-1]
+        if kind != "equal":
+            last = min(d, c + (b - a))
+            steps[-1] = kind, a, b, c, last
+        missing = [word for kind, a, b, _, _ in steps if kind != "equal" for word in wanted[a:b]]
+        added = [word for kind, _, _, c, d in steps if kind != "equal" for word in words[c:d]]
+        if len(missing) + len(added) > DIFFERENT * len(wanted):
+            return None
+        return first, last, saved, missing, added
+
+    def places(self, words: list[str]) -> Iterator[tuple[int, int, int]]:
+        """Each template and the first and last word between which it may stand."""
+        starts = defaultdict(set)
+        for place, word in enumerate(words):
+            for (before, size), pieces in self.pieces[word].items() if word in self.pieces else ():
+                if place >= before:
+                    for at, start in pieces.get(tuple(words[place - before : place - before + size]), ()):
+                        starts[at].add(place - before - start)
+        for at, found in starts.items():
+            size = len(self.templates[at][1])
+            spare = int(DIFFERENT * size)
+            group: list[int] = []
+            for start in [*sorted(found), None]:
+                if group and (start is None or start > group[0] + 2 * spare):
+                    yield at, max(0, group[0] - spare), min(len(words), group[-1] + size + spare)
+                    group = []
+                group.append(start)
 
     def find(self, text: str | None) -> list[tuple]:
         """Notices of a text: start, end (characters), licence, bytes saved, missing and added words."""
-        lower = (text or "").lower()
-        if not any(hint in lower for hint in HINTS):
+        if not text or self.pieces.keys().isdisjoint(map(plain_word, set(WORD.findall(text)))):
             return []
-        blocks: list[list] = []  # start, end and whether licensing is mentioned
-        for match in SENTENCE.finditer(text):
-            hinted = any(hint in match[0].lower() for hint in HINTS)
-            words = WORD.findall(match[0].lower())
-            if hinted or words and sum(word in self.vocabulary for word in words) >= LEGAL * len(words):
-                if blocks and blocks[-1][1] == match.start():
-                    blocks[-1][1], blocks[-1][2] = match.end(), blocks[-1][2] or hinted
-                else:
-                    blocks.append([match.start(), match.end(), hinted])
-        found = []
-        for start, end, hinted in blocks:
-            if not hinted:
-                continue
-            block = text[start:end]
-            if block not in self.known:
+        spans = [(match.start(), match.end(), word) for match in WORD.finditer(text) if (word := plain_word(match[0])) not in ARTICLES]
+        words = [word for _, _, word in spans]
+        fitting = []
+        for at, first, last in self.places(words):
+            name, wanted = self.templates[at]
+            key = at, " ".join(words[first:last])
+            if key not in self.known:
                 if len(self.known) > 20_000:
                     self.known.clear()
-                self.known[block] = self.judge(block)
-            if self.known[block]:
-                found.append((start, start + len(block.rstrip()), *self.known[block]))
-        return found
+                self.known[key] = self.judge(*key)
+            if self.known[key]:
+                start, end, saved, missing, added = self.known[key]
+                # "MIT-0" is not "MIT": an identifier that goes on is another one.
+                if not re.match(r"-\w", text[spans[first + end - 1][1] :][:2]):
+                    fitting.append((2 * len(missing) + len(added) - len(wanted), at, first + start, first + end, name, saved, missing, added))
+        # Of notices that overlap, the one with the most words in common stays.
+        taken = bytearray(len(words))
+        found = []
+        for _, _, first, last, *notice in sorted(fitting):
+            if not any(taken[first:last]):
+                taken[first:last] = b"\1" * (last - first)
+                found.append((first, last, *notice))
+        return [(spans[first][0], self.closed(text, spans[last - 1][1]), *notice) for first, last, *notice in sorted(found)]
+
+    @staticmethod
+    def closed(text: str, end: int) -> int:
+        """The end of a notice with the punctuation that closes it."""
+        return re.compile(r"/?[)\"'\]]*[.!]?").match(text, end).end()
 
 
 def find_licenses(df: DataFrame, doc_id: str = "doc_id", text: str = "text", templates: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row per licence notice: ``doc_id``, ``start`` and ``end`` in characters, ``license``,
     ``saved`` (share of bytes that the template saves), ``missing`` and ``added`` words.
 
-    Whole texts are searched. Null and empty texts have no notices; a repeated row's notices repeat.
+    Whole texts are searched, and each of several notices has a row of its own. Words are compared
+    without case, articles and punctuation. Null and empty texts have no notices; a repeated row's
+    notices repeat.
     """
     chosen = templates or TEMPLATES
     texts = df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))

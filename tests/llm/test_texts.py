@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablesync.llm import bpe, byte_repeats, graphs, licenses, packing, simhash, spotsigs, suffixes, toxicity, word_repeats
-from tablesync.llm.license_texts import APACHE, MIT
+from tablesync.llm.license_texts import APACHE, MIT, TEMPLATES
 
 SCHEMA = "doc_id long, text string, ids string, spans int, Kept string, n_words string"
 
@@ -164,6 +164,13 @@ def test_license_notices_are_found_by_wording(spark):
     assert notices[0][rows[0].start : rows[0].end] == "Released under the MIT License."
 
 
+def test_each_license_template_finds_itself():
+    finder = licenses.LicenseFinder(TEMPLATES)
+    assert [(name, text) for name, text in TEMPLATES if [notice[2] for notice in finder.find(f"Intro.\n{text}\nMore.")] != [name]] == []
+    own = licenses.LicenseFinder([("Own", "Use it as you like, says the author.")])
+    assert [notice[2] for notice in own.find("Hello. Use it as you like, says the author. Bye.")] == ["Own"]
+
+
 def test_spot_signatures(spark, texts):
     rows = spotsigs.fingerprint_texts(frame(spark, [*texts, "the cat sat on the mat and the dog ran"])).collect()
     assert rows[5].fingerprint == rows[6].fingerprint and rows[0].fingerprint == rows[1].fingerprint
