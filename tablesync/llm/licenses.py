@@ -31,6 +31,8 @@ SPELLINGS = {"licence": "license", "licences": "licenses", "licenced": "licensed
 DIFFERENT = 0.1
 #: Share of bytes that a template saves at least on a notice of its wording.
 SIGNIFICANT = 0.2
+#: Words that tell licences apart: a notice that differs in one of them is another licence's.
+NAMING = {"affero", "lesser", "apache", "mozilla", "mit", "bsd", "isc", "gpl", "lgpl", "agpl", "mpl", "nc", "nd", "sa", "noncommercial", "sharealike", "noderivatives"}
 
 
 def plain_word(word: str) -> str:
@@ -89,6 +91,8 @@ class LicenseFinder:
         added = [word for kind, _, _, c, d in steps if kind != "equal" for word in words[c:d]]
         if len(missing) + len(added) > DIFFERENT * len(wanted):
             return None
+        if NAMING.intersection(missing + added) or any(word[0].isdigit() for word in missing):
+            return None
         return first, last, saved, missing, added
 
     def places(self, words: list[str]) -> Iterator[tuple[int, int, int]]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablesync.llm import bpe, byte_repeats, graphs, licenses, packing, simhash, spotsigs, suffixes, toxicity, word_repeats
-from tablesync.llm.license_texts import APACHE, MIT, TEMPLATES
+from tablesync.llm.license_texts import APACHE, GNU, MIT, TEMPLATES
 
 SCHEMA = "doc_id long, text string, ids string, spans int, Kept string, n_words string"
 
@@ -171,6 +171,20 @@ def test_each_license_template_finds_itself():
     assert [notice[2] for notice in own.find("Hello. Use it as you like, says the author. Bye.")] == ["Own"]
 
 
+def test_license_notices_that_name_another_license():
+    finder = licenses.LicenseFinder(TEMPLATES)
+    for text, names in {
+        "Distributed under the MIT License.": ["MIT"],
+        GNU.format("program", "Affero General Public License", 3): ["AGPL-3.0"],
+        GNU.format("program", "Lesser General Public License", 3): ["LGPL-3.0"],
+        GNU.format("program", "General Public License", 4): [],
+        "SPDX-License-Identifier: MIT-0": [],
+    }.items():
+        assert [notice[2] for notice in finder.find(text)] == names
+    gpl = licenses.LicenseFinder([("GPL-3.0", GNU.format("program", "General Public License", 3))])
+    assert gpl.find(GNU.format("program", "Affero General Public License", 3)) == []
+
+
 def test_spot_signatures(spark, texts):
     rows = spotsigs.fingerprint_texts(frame(spark, [*texts, "the cat sat on the mat and the dog ran"])).collect()
     assert rows[5].fingerprint == rows[6].fingerprint and rows[0].fingerprint == rows[1].fingerprint
