@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.llm.batches import SLICE_BYTES, slices
-from tablesync.llm.license_texts import TEMPLATES
+from tablesync.llm.license_texts import CALLED, TEMPLATES
 
 #: Letters and numbers are words of their own, so "GPLv2" and "GPL v2.0" nearly agree.
 WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
@@ -62,6 +62,9 @@ class LicenseFinder:
             for start, end in zip(cuts, cuts[1:]):
                 longest = max(range(start, end), key=lambda k: len(words[k]))
                 self.pieces[words[longest]][longest - start, end - start][tuple(words[start:end])].append((at, start))
+        known = {name for name, _ in self.templates}
+        self.names = {tuple(plain_words(called)): name for name, called in CALLED if name in known}
+        self.longest_name = max(map(len, self.names), default=0)
         self.known: dict[tuple, tuple | None] = {}
 
     def saved(self, wanted: list[str], words: list[str]) -> float:
@@ -139,8 +142,27 @@ class LicenseFinder:
             if not any(taken[first:last]):
                 taken[first:last] = b"\1" * (last - first)
                 found.append((first, last, *notice))
+        for notice in found:  # grows by the names that follow
+            further = self.further_name(text, spans, notice[1])
+            if further and not any(taken[further[0] : further[1]]):
+                taken[further[0] : further[1]] = b"\1" * (further[1] - further[0])
+                found.append(further)
         return [(spans[first][0], self.closed(text, spans[last - 1][1]), *notice) for first, last, *notice in sorted(found)]
 
+    def further_name(self, text: str, spans: list[tuple], at: int) -> tuple | None:
+        """The licence that goes on a notice ending before word ``at``, as in "MIT or Apache-2.0"."""
+        first = at
+        while first < min(len(spans), at + 2) and spans[first][2] in ("and", "or"):
+            first += 1
+        between = text[spans[at - 1][1] : spans[at][0]] if at < len(spans) else "."
+        if re.search(r"[.;:!?]" if first > at else r"[^ ,/&]|^ *$", between):
+            return None
+        for size in range(self.longest_name, 0, -1):
+            words = tuple(word for _, _, word in spans[first : first + size])
+            if len(words) == size and words in self.names and not re.match(r"-\w", text[spans[first + size - 1][1] :][:2]):
+                return first, first + size, self.names[words], self.saved(words, words), [], []
+        return None
+
     @staticmethod
     def closed(text: str, end: int) -> int:
         """The end of a notice with the punctuation that closes it."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablesync.llm import bpe, byte_repeats, graphs, licenses, packing, simhash, spotsigs, suffixes, toxicity, word_repeats
-from tablesync.llm.license_texts import APACHE, GNU, MIT, TEMPLATES
+from tablesync.llm.license_texts import APACHE, BSD, GNU, MIT, TEMPLATES
 
 SCHEMA = "doc_id long, text string, ids string, spans int, Kept string, n_words string"
 
@@ -171,6 +171,18 @@ def test_each_license_template_finds_itself():
     assert [notice[2] for notice in own.find("Hello. Use it as you like, says the author. Bye.")] == ["Own"]
 
 
+def test_all_licenses_of_a_text_are_found():
+    finder = licenses.LicenseFinder(TEMPLATES)
+    for text, names in {
+        "Licensed under the MIT License. Licensed under the Apache License, Version 2.0.": ["MIT", "Apache-2.0"],
+        "\n".join([MIT, APACHE, BSD, MIT]): ["MIT", "Apache-2.0", "BSD-2-Clause", "MIT"],
+        "# SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+        "Licensed under either of the Apache License, Version 2.0 or the MIT license.": ["Apache-2.0", "MIT"],
+        "Released under the MIT License. Apache 2.0 came later.": ["MIT"],
+    }.items():
+        assert [notice[2] for notice in finder.find(text)] == names
+
+
 def test_license_notices_that_name_another_license():
     finder = licenses.LicenseFinder(TEMPLATES)
     for text, names in {
