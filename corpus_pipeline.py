@@ -21,19 +21,42 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document, the one of smallest id, of each group of near copies."""
-    groups = simhash.near_duplicates(docs, words=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep one row of each group of near copies: the one of smallest id.
+
+    Rows are compared by text whatever their ids. A row without an id stays if no row with an id is
+    a near copy of it. Of rows that repeat under one id, one stays; different texts under one id
+    all stay.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+    keyed = docs.withColumn("_key", key)
+    groups = simhash.near_duplicates(keyed, doc_id="_key", words=3)
+    first = stored(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_key")).agg(F.count("*").alias("n")))
+    single = keyed.join(first.where("n = 1"), "_key", "left_semi")
+    # Repeated rows are few; stored on their own, they are sent to the documents without a shuffle.
+    repeated = keyed.join(stored(first.where("n > 1").select("_key")), "_key", "left_semi")
+    chosen = repeated.groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return single.select(*docs.columns).unionByName(chosen)
+
+
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """Add ``_row_id``: the document's id, or a number above all ids, made from the text, if the id is null or repeated."""
+    repeated = stored(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 AND doc_id IS NOT NULL").select(F.col("doc_id").alias("_repeated")))
+    own = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    named = F.col("doc_id").isNotNull() & F.col("_repeated").isNull()
+    joined = docs.join(repeated, F.col("doc_id") == F.col("_repeated"), "left")
+    return joined.withColumn("_row_id", F.when(named, F.col("doc_id")).otherwise(own)).drop("_repeated")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut the 50-word passages that a document of smaller id has; other texts stay as they are.
 
-    A text that loses words keeps the rest joined by single blanks; ``n_chars`` is counted anew.
-    A document of which nothing is left goes.
+    Documents whose id is null or repeated come after all others. Texts must be distinct, as they
+    are without near copies. A text that loses words keeps the rest joined by single blanks;
+    ``n_chars`` is counted anew. A document of which nothing is left goes.
     """
-    passages = word_repeats.repeated_passages(docs, window=50)
-    cut = word_repeats.without_passages(docs, passages)
+    rows = with_row_ids(docs)
+    passages = word_repeats.repeated_passages(rows, doc_id="_row_id", window=50)
+    cut = word_repeats.without_passages(rows, passages, doc_id="_row_id")
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     changed = cut.where("n_removed = 0 OR n_removed < n_words").withColumns({
         "text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length("kept")).otherwise(F.col("n_chars"))})
