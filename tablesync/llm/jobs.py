@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import bpe, byte_repeats, licenses, packing, pivots, simhash, toxicity, word_repeats
+from tablesync.llm import bpe, byte_repeats, licenses, packing, pages, pivots, simhash, toxicity, word_repeats
 from tablesync.llm.batches import append_columns, list_buffers
 
 
@@ -109,3 +109,8 @@ def documents_without_repeated_strings(spark: SparkSession, source_dir: str) ->
 def licensed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every licence notice in the documents: where it stands, its licence and how its wording differs."""
     return licenses.find_licenses(read(spark, source_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, notices, adverts and comments."""
+    return pages.extract_text(read(spark, source_dir, "pages").select("page_id", "url", "html"))
