@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import bpe, byte_repeats, licenses, packing, pages, pivots, simhash, toxicity, word_repeats
+from tablesync.llm import bpe, byte_repeats, lexical, licenses, packing, pages, pivots, simhash, toxicity, word_repeats
 from tablesync.llm.batches import append_columns, list_buffers
 
 
@@ -114,3 +114,8 @@ def licensed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every web page, without menus, notices, adverts and comments."""
     return pages.extract_text(read(spark, source_dir, "pages").select("page_id", "url", "html"))
+
+
+def best_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find passages that leaked into the corpus."""
+    return lexical.search(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"), most=10)
