@@ -83,3 +83,15 @@ def unescape_path_value(value: Column) -> Column:
     return F.when(value == F.lit(DEFAULT_PARTITION), F.lit(None)).otherwise(
         F.concat(first, F.array_join(decoded, ""))
     )
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of a row's values, equal for rows whose columns are all equal, NULL equal to NULL.
+
+    Each value is written with its length, so no two different rows read alike.
+    """
+    def written(name: str) -> Column:
+        text = F.col(name).cast("string")
+        return F.when(text.isNotNull(), F.concat(F.octet_length(text).cast("string"), F.lit(":"), text)).otherwise("-")
+
+    return F.unhex(F.sha2(F.concat(*map(written, columns)), 256))

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from tablesync.plans import events, jobs, ledger
+from tablesync.plans import events, jobs, ledger, shoppers
 from tablesync.plans import expected_sql as ref
 
 CASES = [
@@ -41,6 +41,9 @@ CASES = [
     (events.upsert_by_key, ref.UPSERTED_MEMBERS_SQL),
     (events.snapshot_diff, ref.SNAPSHOT_DIFF_SQL),
     (events.scd2_member_history, ref.MEMBER_HISTORY_SQL),
+    (shoppers.link_member_accounts, shoppers.PERSONS_SQL),
+    (shoppers.events_with_member_level, shoppers.EVENT_LEVELS_SQL),
+    (shoppers.shopper_visits, shoppers.VISITS_SQL),
 ]
 
 TABLES = ["event_info", "member_profile", "member_binlog", "coupon_redemptions", "sync_jobs", "column_snapshots",
