@@ -91,9 +91,21 @@ def register_batch_partitions(spark: SparkSession, target: str, batch: DataFrame
     )
 
 
-def repair_table(spark: SparkSession, target: str) -> None:
-    """Register directories the catalog lacks and drop entries whose directory is gone."""
+def repair_table(spark: SparkSession, target: str) -> int:
+    """Register directories with data that the catalog lacks and drop entries without data files.
+
+    Entries that point at a folder elsewhere that is gone are replaced by the table's own
+    folder, if it has data. Returns the number of entries dropped because their folder holds only
+    markers or temporary files; Spark's own repair drops those whose folder is missing.
+    """
     spark.sql(f"MSCK REPAIR TABLE {quote(target)} SYNC PARTITIONS")
+    info = table_info(spark, target)
+    keys = list(info.partition_columns)
+    filled = spark.table(target).select(*[F.col(k).cast("string").alias(k) for k in keys]).distinct()
+    listed = listed_partitions(spark, target, keys)
+    same = [F.col(f"l.{k}").eqNullSafe(F.col(f"f.{k}")) for k in keys]
+    empty = listed.alias("l").join(filled.alias("f"), same, "left_anti")
+    return _run_batched(spark, f"ALTER TABLE {quote(target)} DROP IF EXISTS", keys, _tuples(empty, keys), ", ")
 
 
 def listed_partitions(spark: SparkSession, target: str, keys, date_filter: str | None = None) -> DataFrame:

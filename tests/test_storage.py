@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tablesync.operators import storage
+from tablesync.operators import partitions, storage
 from tablesync.operators.tables import create_table
 
 ROOT = "hdfs://lake/wh"
@@ -71,24 +71,80 @@ def test_compact_and_drop_dates(spark, db):
     create_table(df.repartition(24), f"{db}.t", ["p"])
     storage.compact_table(spark, f"{db}.t")
     assert sorted(tuple(r) for r in spark.table(f"{db}.t").collect()) == sorted(tuple(r) for r in df.select("id", "s", "p").collect())
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {db}.t").where("col_name='Location'").first()[1].replace("file:", "")
-    for d in os.listdir(location):
-        if d.startswith("p="):
-            assert len([f for f in os.listdir(os.path.join(location, d)) if f.endswith(".parquet")]) <= 2
+    assert all(len(files) <= 2 for files in partition_files(spark, f"{db}.t", "p").values())
     dated = df.withColumn("load_date", F.when(F.col("p") == "0", "2026-03-01").otherwise("2026-04-02"))
     create_table(dated.drop("p"), f"{db}.d", ["load_date"])
     assert storage.drop_dates_before(spark, f"{db}.d", "2026-04-01") == 1
     assert {r[0] for r in spark.table(f"{db}.d").select("load_date").distinct().collect()} == {"2026-04-02"}
 
 
+def test_dates_go_with_all_their_sub_partitions(spark, db):
+    days = ["2026-03-31", "2026-04-01", "2026-13-01", "March", None]
+    create_table(spark.createDataFrame([(1, day, mall) for day in days for mall in ("a/b", None)], "id long, load_date string, mall string"), f"{db}.t", ["load_date", "mall"])
+    assert storage.drop_dates_before(spark, f"{db}.t", "2026-04-01") == 2
+    assert {row[0] for row in spark.table(f"{db}.t").select("load_date").collect()} == set(days[1:])
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {db}.t").where("col_name='Location'").first()[1].replace("file:", "")
+    folder = os.path.join(location, "load_date=2026-03-31")
+    assert not os.path.isdir(folder) or not os.listdir(folder)
+
+
+def partition_files(spark, table, key):
+    """The data files that a reader of the table opens, by partition."""
+    found = {}
+    for value, path in spark.table(table).select(key, "_metadata.file_path").distinct().collect():
+        found.setdefault(value, set()).add(path)
+    return found
+
+
 def test_compact_leaves_healthy_partitions(spark, db):
     many = spark.range(0, 3000).select("id", F.lit("busy").alias("p"))
     few = spark.range(3000, 3100).select("id", F.lit(None).cast("string").alias("p"))
     create_table(many.repartition(20).unionByName(few.coalesce(1)), f"{db}.c", ["p"], rebalance=False)
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {db}.c").where("col_name='Location'").first()[1].replace("file:", "")
-    quiet = os.path.join(location, "p=__HIVE_DEFAULT_PARTITION__")
-    before = sorted(os.listdir(quiet))
+    before = partition_files(spark, f"{db}.c", "p")
     assert storage.compact_table(spark, f"{db}.c") == 1
-    assert sorted(os.listdir(quiet)) == before
-    assert len([f for f in os.listdir(os.path.join(location, "p=busy")) if f.endswith(".parquet")]) <= 2
+    after = partition_files(spark, f"{db}.c", "p")
+    assert after[None] == before[None] and len(before["busy"]) == 20 and len(after["busy"]) <= 2
     assert spark.table(f"{db}.c").count() == 3100
+    assert storage.compact_table(spark, f"{db}.c") == 0
+
+
+def test_readers_see_every_row_while_a_table_is_compacted(spark, db, monkeypatch):
+    keys = ["it's", "50%", "a/b=c", "x:y", "\\", "店 1", None]
+    key = F.element_at(F.array(*[F.lit(k) for k in keys]), (F.col("id") % len(keys) + 1).cast("int"))
+    rows = spark.range(700).select("id", key.alias("p"), (F.col("id") % 2).cast("int").alias("half"))
+    create_table(rows.repartition(6), f"{db}.t", ["p", "half"], rebalance=False)
+    expected = sorted(map(str, rows.collect()))
+    early = spark.table(f"{db}.t").select("id", "p", "half")
+    assert early.count() == 700
+    steps, run = [], type(spark).sql
+
+    def watched(session, text, *args, **kwargs):
+        result = run(session, text, *args, **kwargs)
+        if "SET LOCATION" in text:
+            session.catalog.refreshTable(f"{db}.t")
+            steps.append(sorted(map(str, session.table(f"{db}.t").select("id", "p", "half").collect())) == expected)
+        return result
+
+    monkeypatch.setattr(type(spark), "sql", watched)
+    parts = spark.sql(f"SHOW PARTITIONS {db}.t").collect()
+    assert storage.compact_table(spark, f"{db}.t") == 14
+    assert steps == [True] * 14
+    assert spark.sql(f"SHOW PARTITIONS {db}.t").collect() == parts
+    assert sorted(map(str, early.collect())) == expected  # a query planned before still finds its files
+
+
+def test_repair_brings_catalog_and_directories_in_step(spark, db, tmp_path):
+    here, away = tmp_path / "here", tmp_path / "away"
+    spark.range(5).select("id", F.col("id").cast("string").alias("k")).write.partitionBy("k").parquet(str(here))
+    (here / "k=marker").mkdir()
+    (here / "k=marker" / "_SUCCESS").touch()
+    spark.sql(f"CREATE TABLE {db}.t (id long, k string) USING parquet PARTITIONED BY (k) LOCATION '{here}'")
+    for name in ("0", "marker", "gone"):
+        (here / f"k={name}").mkdir(exist_ok=True)
+        spark.sql(f"ALTER TABLE {db}.t ADD PARTITION (k = '{name}')")
+    spark.sql(f"ALTER TABLE {db}.t ADD PARTITION (k = '1') LOCATION '{away}'")
+    (here / "k=gone").rmdir()
+    away.rmdir() if away.exists() else None
+    partitions.repair_table(spark, f"{db}.t")
+    assert [row[0] for row in spark.sql(f"SHOW PARTITIONS {db}.t").collect()] == [f"k={at}" for at in range(5)]
+    assert spark.table(f"{db}.t").count() == 5
