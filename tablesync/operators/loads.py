@@ -7,11 +7,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.operators.catalog import partition_overwrite, quote, table_info
+from tablesync.operators.catalog import partition_overwrite, quote, sibling_name, table_info
+from tablesync.operators.graphs import stored
 from tablesync.operators.lineage import append_lineage, lineage_rows
-from tablesync.operators.partitions import register_batch_partitions
-from tablesync.operators.tables import create_table, drop_table, spread_by_keys, stage_batch
-from tablesync.operators.transforms import conform, load_date_text
+from tablesync.operators.partitions import drop_batch_partitions, register_batch_partitions
+from tablesync.operators.tables import create_table, drop_table, overwrite_table, rebuild_table, spread_by_keys, stage_batch
+from tablesync.operators.transforms import conform, load_date_text, merge_blank_keys
 
 
 def append_new_rows(spark: SparkSession, source: DataFrame, target: str, id_column: str = "id") -> int | None:
@@ -49,19 +50,39 @@ def save_watermark(spark: SparkSession, store: str, target: str, value) -> None:
 
 
 def merge_by_key(spark: SparkSession, changes: DataFrame, target: str, key: str = "id") -> None:
-    """Replace target rows whose key occurs in ``changes`` and insert the others.
+    """Replace target rows whose key occurs in ``changes`` and insert the others. The merged rows are written once.
 
-    Plain Parquet has no in-place update, so the merged table is staged in full and then
-    swapped in by a static overwrite; a failure before the swap leaves the target as it was.
+    In a partitioned table only the partitions that lose or gain rows are renewed. Spark writes their new files completely
+    before it replaces the old ones. A table without partitions is written anew beside the old one and takes its
+    place. A failure before that leaves the target as it was; repeating the merge completes one that was broken off.
     """
-    current = spark.table(target)
-    incoming = conform(changes, current.schema)
-    kept = current.join(incoming.select(key), key, "left_anti")
-    staging = stage_batch(kept.unionByName(incoming), target)
     info = table_info(spark, target)
-    with partition_overwrite(spark, "static"):
-        spark.table(staging).select(*info.schema.names).write.insertInto(target, overwrite=True)
-    drop_table(spark, staging)
+    current, parts = spark.table(target), list(info.partition_columns)
+    incoming = conform(merge_blank_keys(changes, parts), current.schema)
+    if not parts:
+        merged = current.join(incoming.select(key), key, "left_anti").unionByName(incoming).select(*info.schema.names)
+        if info.managed:
+            rebuild_table(merged, target)
+        else:  # an external table stays in its own folder
+            staging = stage_batch(merged, target)
+            overwrite_table(spark, spark.table(staging), target)
+            drop_table(spark, staging)
+        return
+
+    def same(a: str, b: str) -> list:
+        return [F.col(f"{a}.{part}").eqNullSafe(F.col(f"{b}.{part}")) for part in parts]
+
+    replaced = current.join(incoming.select(key), key, "left_semi").select(*parts)
+    touched = stored(replaced.union(incoming.select(*parts)).distinct())
+    kept = current.alias("r").join(touched.alias("t"), same("r", "t"), "left_semi").join(incoming.select(key), key, "left_anti")
+    filled = kept.select(*parts).union(incoming.select(*parts)).distinct()
+    emptied = stored(touched.alias("t").join(filled.alias("f"), same("t", "f"), "left_anti"))
+    view = sibling_name("merged", "rows")
+    spread_by_keys(kept.unionByName(incoming).select(*info.schema.names), parts).createOrReplaceTempView(view)
+    with partition_overwrite(spark, "dynamic"):
+        spark.sql(f"INSERT OVERWRITE TABLE {quote(target)} PARTITION ({', '.join(map(quote, parts))}) SELECT * FROM {quote(view)}")
+    spark.catalog.dropTempView(view)
+    drop_batch_partitions(spark, target, emptied)
 
 
 def load_since_watermark(

@@ -9,9 +9,10 @@ target. The writes assume one writer per target.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesync.operators.catalog import quote, sibling_name, static_partition_overwrite, table_info
@@ -157,7 +158,8 @@ def copy_definition(spark: SparkSession, source: str, target: str) -> None:
 
 
 def rebuild_table(
-    df: DataFrame, target: str, keys: Sequence[str] = (), *, rebalance: bool = True, constant_keys: Sequence[str] = ()
+    df: DataFrame, target: str, keys: Sequence[str] = (), *, rebalance: bool = True, constant_keys: Sequence[str] = (),
+    check: Callable[[str], None] | None = None,
 ) -> str:
     """Replace ``target`` by a managed table built from the batch, with the batch's schema.
 
@@ -166,18 +168,46 @@ def rebuild_table(
     The replacement is written completely under a fresh name before the old table is
     dropped, so a failed read or write leaves the old table readable and unchanged.
     Between the drop and the rename the name is briefly absent; should the process die
-    there, the replacement is kept under its ``__rebuild_`` name.
+    there, the replacement is kept under its ``__rebuild_`` name, and ``finish_rebuild`` gives it its own.
+    ``check`` is called with the replacement's name before that and may raise an error to keep the old table.
     """
     spark = df.sparkSession
     replacement = sibling_name(target, "rebuild")
     create_table(df, replacement, keys, rebalance=rebalance, constant_keys=constant_keys)
+    if check:
+        try:
+            check(replacement)
+        except Exception:
+            drop_table(spark, replacement)
+            raise
     copy_definition(spark, target, replacement)
     drop_table(spark, target)
+    take_name(spark, replacement, target, keys)
+    return target
+
+
+def take_name(spark: SparkSession, replacement: str, target: str, keys: Sequence[str]) -> None:
     spark.sql(f"ALTER TABLE {quote(replacement)} RENAME TO {quote(target)}")
     if keys:
         # Some catalogs forget a renamed table's partitions; re-read them from storage.
         spark.sql(f"MSCK REPAIR TABLE {quote(target)} SYNC PARTITIONS")
-    return target
+
+
+def finish_rebuild(spark: SparkSession, target: str) -> bool:
+    """Complete a rebuild whose process died after it dropped the old table; tell whether there was one.
+
+    The old table is dropped only once its replacement is complete, so when the target is missing, the
+    replacement that is left can take its name.
+    """
+    if spark.catalog.tableExists(target):
+        return False
+    db, _, name = target.rpartition(".")
+    listed = spark.sql(f"SHOW TABLES{f' IN {quote(db)}' if db else ''}").where(F.col("tableName").startswith(f"{name.lower()}__rebuild_")).collect()
+    if len(listed) != 1:
+        return False
+    replacement = f"{db}.{listed[0].tableName}" if db else listed[0].tableName
+    take_name(spark, replacement, target, table_info(spark, replacement).partition_columns)
+    return True
 
 
 def add_columns(spark: SparkSession, target: str, batch: DataFrame) -> list[str]:

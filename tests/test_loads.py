@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tablesync.operators import loads
@@ -64,3 +66,21 @@ def test_backfill_and_as_of(spark, db):
     assert got["2026-02-27"] == 59
     assert loads.read_as_of(spark, f"{db}.d", "2026-02-28").select("load_date").distinct().collect()[0][0] == "2026-02-27"
     assert loads.read_as_of(spark, f"{db}.d", "2026-02-01").count() == 0
+
+
+@pytest.mark.parametrize("parts", [[], ["mall"]])
+def test_merged_rows_are_written_once(spark, db, monkeypatch, parts):
+    schema = "id long, value string, mall string"
+    create_table(spark.createDataFrame([(1, "a", "A"), (2, "b", "B"), (3, "c", "C"), (4, "d", "C"), (5, "e", None)], schema), f"{db}.m", parts)
+    quiet = spark.table(f"{db}.m").where("id = 5").select("_metadata.file_path").first()[0]
+    writes, run, save = [], type(spark).sql, DataFrameWriter.saveAsTable
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: (writes.append(text) if "INSERT" in text else None, run(self, text, *a, **k))[1])
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", lambda self, name, *a, **k: (writes.append(name), save(self, name, *a, **k))[1])
+    # One row changes, one moves and leaves its partition empty, one is new.
+    loads.merge_by_key(spark, spark.createDataFrame([(3, "C", "C"), (2, "b", "A"), (9, "n", "N")], schema), f"{db}.m")
+    assert len(writes) == 1
+    merged = spark.table(f"{db}.m")
+    assert rows(merged.select("id", "value", "mall")) == [(1, "a", "A"), (2, "b", "A"), (3, "C", "C"), (4, "d", "C"), (5, "e", None), (9, "n", "N")]
+    if parts:
+        assert merged.where("id = 5").select("_metadata.file_path").first()[0] == quiet
+        assert "mall=B" not in [row[0] for row in spark.sql(f"SHOW PARTITIONS {db}.m").collect()]
