@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablesync.operators.catalog import partition_overwrite, quote, sibling_name, table_info
 from tablesync.operators.graphs import stored
 from tablesync.operators.lineage import append_lineage, lineage_rows
-from tablesync.operators.partitions import drop_batch_partitions, register_batch_partitions
+from tablesync.operators.partitions import drop_batch_partitions, listed_partitions, register_batch_partitions
 from tablesync.operators.tables import create_table, drop_table, overwrite_table, rebuild_table, spread_by_keys, stage_batch
 from tablesync.operators.transforms import conform, load_date_text, merge_blank_keys
 
@@ -191,12 +191,12 @@ def backfill_dates(
 def read_as_of(spark: SparkSession, target: str, as_of, date_column: str = "load_date") -> DataFrame:
     """The rows of the latest load date on or before ``as_of``; empty when there is none.
 
-    The date is resolved first, so the final read is pruned to a single partition.
+    The date is looked up in the catalog's partition list, so that only its own files are read.
     """
     day = load_date_text(as_of)
     table = spark.table(target)
-    chosen = table.where(F.col(date_column) <= F.lit(day)).agg(F.max(date_column)).first()[0]
+    dates = listed_partitions(spark, target, table_info(spark, target).partition_columns)
+    chosen = dates.where(F.col(date_column) <= F.lit(day)).agg(F.max(date_column)).first()[0]
     if chosen is None:
         return table.where(F.lit(False))
     return table.where(F.col(date_column) == F.lit(chosen))
-

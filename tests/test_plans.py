@@ -44,6 +44,7 @@ CASES = [
     (shoppers.link_member_accounts, shoppers.PERSONS_SQL),
     (shoppers.events_with_member_level, shoppers.EVENT_LEVELS_SQL),
     (shoppers.shopper_visits, shoppers.VISITS_SQL),
+    (shoppers.purchase_funnel, shoppers.FUNNEL_SQL),
 ]
 
 TABLES = ["event_info", "member_profile", "member_binlog", "coupon_redemptions", "sync_jobs", "column_snapshots",
