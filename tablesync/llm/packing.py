@@ -23,6 +23,8 @@ from tokenizers import Tokenizer
 from tablesync.llm.batches import int_lists, quoted, slices, texts_of
 from tablesync.llm.memo import ChunkMemo, without_blanks
 
+#: Words that a worker process remembers, with their ids: about 300 MB.
+REMEMBERED = 1_500_000
 #: The memo of this worker process for each tokenizer, so that tasks share it.
 _MEMOS: dict[str, ChunkMemo] = {}
 
@@ -41,7 +43,7 @@ def chunk_memo(definition: str) -> ChunkMemo:
                 ids += [array("I", x.ids).tobytes() for x in found]
             return ids
 
-        _MEMOS[definition] = ChunkMemo(encode, without_blanks)
+        _MEMOS[definition] = ChunkMemo(encode, without_blanks, most=REMEMBERED)
     return _MEMOS[definition]
 
 
