@@ -1,196 +1,55 @@
-"""Apply a change log as a stream to keep a current table, with restartable progress.
+"""Keep a table current from a stream of its change log.
 
-Plain Parquet has no in-place update, so the state is kept merge-on-read:
-
-* ``<target>__base``: the starting snapshot, written once;
-* ``<target>__changes``: partitioned by micro-batch id; batch ``b`` writes the new state
-  of just the keys it touches (tombstones for deleted keys) into partition ``b``;
-* ``<target>``: a view choosing, per key, the row of the latest batch, without tombstones.
-
-A micro-batch costs a read of the state filtered to its own keys and a write of those
-keys only. Replaying batch ``b`` after a restart recomputes it from the batches before
-``b`` and overwrites partition ``b``, so it is idempotent. Every state row keeps the
-``log_pos`` of the last event applied to it: events at or below it are redeliveries and
-are skipped, even when copies fall into different micro-batches, and a tombstone keeps
-a deleted key from coming back through an old event.
+The stream is appended to a log table, and the current table is the snapshot with that log applied
+(:func:`tablesync.operators.changes.apply_changes`). Events apply by ``log_pos`` and copies of an
+event are identical, so neither an event delivered twice nor a micro-batch written again after a
+restart changes the result. The stream's checkpoint keeps its progress.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablesync.operators.catalog import checkpoint_dir, quote, table_info
 from tablesync.operators.changes import MEMBER_CHANGED, apply_changes
 
-APPLIED = "__applied_log_pos"
-DELETED = "__deleted"
-BATCH = "__batch"
-
-
-class ChangeLogApplier:
-    """``foreachBatch`` handler keeping the view ``target`` at the latest applied state."""
-
-    def __init__(self, spark: SparkSession, snapshot: DataFrame, target: str, key: str = "member_id",
-                 changed: Sequence[str] = MEMBER_CHANGED, fold_every: int = 0):
-        self.snapshot = snapshot
-        self.target = target
-        self.key = key
-        self.changed = list(changed)
-        self.columns = list(snapshot.columns)
-        self.base = f"{target}__base"
-        self.changes = f"{target}__changes"
-        self.ready = False
-        self.location: str | None = None
-        self.fold_every = fold_every
-        self.folded = -1
-        self.written: list[int] = []
-
-    def ensure_tables(self, spark: SparkSession) -> None:
-        """Write the base once, create the empty changes table and the view."""
-        if self.ready:
-            return
-        self.refresh(spark)
-        pending = f"{self.base}_next"
-        if not spark.catalog.tableExists(self.base) and spark.catalog.tableExists(pending):
-            # A fold stopped between dropping the old base and renaming the new one.
-            spark.sql(f"ALTER TABLE {quote(pending)} RENAME TO {quote(self.base)}")
-        if not spark.catalog.tableExists(self.base):
-            start = (self.snapshot.withColumn(APPLIED, F.lit(None).cast("bigint"))
-                     .withColumn(DELETED, F.lit(False)).withColumn(BATCH, F.lit(-1).cast("bigint")))
-            start.write.format("parquet").saveAsTable(self.base)
-        if not spark.catalog.tableExists(self.changes):
-            empty = spark.table(self.base).where(F.lit(False))
-            empty.write.format("parquet").partitionBy(BATCH).saveAsTable(self.changes)
-        self.folded = spark.table(self.base).agg(F.max(BATCH)).first()[0]
-        if self.folded is None:
-            self.folded = -1
-        items = ", ".join(quote(c) for c in self.columns + [DELETED])
-        picked = ", ".join(f"s.{quote(c)} AS {quote(c)}" for c in self.columns)
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {quote(self.target)} AS SELECT {picked} FROM ("
-            f"SELECT max_by(struct({items}), {BATCH}) AS s FROM ("
-            f"SELECT * FROM {quote(self.base)} "
-            f"UNION ALL SELECT * FROM {quote(self.changes)}) GROUP BY {quote(self.key)}"
-            f") WHERE NOT s.{quote(DELETED)}"
-        )
-        self.ready = True
 
-    def state_of(self, spark: SparkSession, keys: DataFrame, before_batch: int) -> DataFrame:
-        """Latest state (tombstones included) of the given keys, from batches before one."""
-        # The base holds every batch up to the last fold; later batches come from the
-        # changes table. A replay after a fold sees the folded state, and the applied
-        # positions make re-applying its events a no-op.
-        newer = spark.table(self.changes).where((F.col(BATCH) > self.folded) & (F.col(BATCH) < before_batch))
-        rows = spark.table(self.base).unionByName(newer)
-        rows = rows.join(keys, self.key, "left_semi")
-        latest = rows.groupBy(self.key).agg(
-            F.max_by(F.struct(*[c for c in rows.columns if c not in (self.key, BATCH)]), BATCH).alias("s")
-        )
-        return latest.select(self.key, *[F.col(f"s.{c}").alias(c) for c in self.columns + [APPLIED, DELETED]
-                                         if c != self.key])
+def append_to(log: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends each micro-batch to the table ``log``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.format("parquet").mode("append").saveAsTable(log)
 
-    def next_state(self, state: DataFrame, batch: DataFrame) -> DataFrame:
-        """New state of the batch's keys: live rows, plus tombstones of deleted keys."""
-        key = self.key
-        columns = self.columns
-        events = batch.join(state.select(key, APPLIED), key, "left").where(
-            F.col(APPLIED).isNull() | (F.col("log_pos") > F.col(APPLIED))
-        ).drop(APPLIED)
-        summary = events.groupBy(key).agg(F.max_by("op", "log_pos").alias("__op"), F.max("log_pos").alias("__pos"))
-        live = state.where(~F.col(DELETED)).select(*columns)
-        applied = apply_changes(live, events, key, self.changed)
-        live_next = applied.join(state.select(key, APPLIED), key, "left").join(summary, key, "left").select(
-            *columns, F.coalesce("__pos", APPLIED).alias(APPLIED), F.lit(False).alias(DELETED)
-        )
-        kept_tombs = state.where(F.col(DELETED)).join(summary, key, "left_anti").select(*columns, APPLIED, DELETED)
-        typed_nulls = [F.lit(None).cast(state.schema[c].dataType).alias(c) for c in columns if c != key]
-        new_tombs = summary.where(F.col("__op") == "delete").select(
-            key, *typed_nulls, F.col("__pos").alias(APPLIED), F.lit(True).alias(DELETED)
-        ).select(*columns, APPLIED, DELETED)
-        return live_next.unionByName(kept_tombs).unionByName(new_tombs)
+    return write
 
-    def refresh(self, spark: SparkSession) -> None:
-        """Forget cached file listings of the state tables (a fold may have replaced them)."""
-        for name in (self.base, self.changes):
-            if spark.catalog.tableExists(name):
-                spark.catalog.refreshTable(name)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        self.refresh(spark)
-        self.ensure_tables(spark)
-        keys = batch.select(self.key).distinct()
-        # The touched keys' state is used several times below; it is as small as the
-        # batch, so it is materialised once in the shared checkpoint folder.
-        checkpoint_dir(spark)
-        state = self.state_of(spark, keys, batch_id).checkpoint()
-        new = self.next_state(state, batch)
-        # The changes table is read (batches before this one) while this batch's
-        # partition is written, so the partition directory is written by path and then
-        # registered; overwriting it on a replay is idempotent.
-        if self.location is None:
-            self.location = table_info(spark, self.changes).location
-        location = self.location
-        new.select(*self.columns, APPLIED, DELETED).write.mode("overwrite").parquet(
-            f"{location}/{BATCH}={int(batch_id)}"
-        )
-        spark.sql(f"ALTER TABLE {quote(self.changes)} ADD IF NOT EXISTS PARTITION ({BATCH} = {int(batch_id)})")
-        spark.catalog.refreshTable(self.changes)
-        self.written.append(int(batch_id))
-        if self.fold_every and (batch_id + 1) % self.fold_every == 0:
-            self.fold(spark, int(batch_id))
-
-    def fold(self, spark: SparkSession, through: int) -> None:
-        """Consolidate the state through batch ``through`` into a new base.
-
-        The new base is written in full under a fixed side name, then swapped in by
-        rename (a start-up finishes a swap that was cut off). Afterwards the change
-        partitions this process wrote up to ``through`` are dropped; older ones left by
-        earlier runs stay, and are ignored since the base is newer.
-        """
-        rows = spark.table(self.base).unionByName(spark.table(self.changes).where(F.col(BATCH) > self.folded))
-        others = [c for c in rows.columns if c not in (self.key, BATCH)]
-        latest = rows.groupBy(self.key).agg(F.max_by(F.struct(*others), BATCH).alias("s")).select(
-            self.key, *[F.col(f"s.{c}").alias(c) for c in others]
-        )
-        ordered = latest.select(*self.columns, APPLIED, DELETED, F.lit(through).cast("bigint").alias(BATCH))
-        pending = f"{self.base}_next"
-        ordered.write.format("parquet").mode("overwrite").saveAsTable(pending)
-        spark.sql(f"DROP TABLE {quote(self.base)}")
-        spark.sql(f"ALTER TABLE {quote(pending)} RENAME TO {quote(self.base)}")
-        spark.catalog.refreshTable(self.target)
-        self.folded = through
-        done = [b for b in self.written if b <= through]
-        if done:
-            specs = ", ".join(f"PARTITION ({BATCH} = {b})" for b in done)
-            spark.sql(f"ALTER TABLE {quote(self.changes)} DROP IF EXISTS {specs}")
-        self.written = [b for b in self.written if b > through]
-
-
-def apply_change_stream(
-    spark: SparkSession, snapshot: DataFrame, stream: DataFrame, target: str, checkpoint: str,
-    *, key: str = "member_id", available_now: bool = True, handler: ChangeLogApplier | None = None,
-    fold_every: int = 0,
+def append_changes(
+    stream: DataFrame, log: str, checkpoint: str, *, available_now: bool = True,
+    write: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Start a stream applying change-log events to ``snapshot``, keeping ``target`` current.
+    """Start a stream that appends change events to the table ``log``.
 
-    With ``fold_every = N`` the state is consolidated into a new base after every N
-    micro-batches, which bounds what a batch and a reader of ``target`` scan.
+    A restart with the same ``checkpoint`` goes on after the last finished micro-batch. With
+    ``available_now`` the query takes what is there and stops.
     """
-    handler = handler or ChangeLogApplier(spark, snapshot, target, key, fold_every=fold_every)
-    handler.ensure_tables(spark)
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(write or append_to(log)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The current table kept by :func:`apply_change_stream`, as this session sees it now."""
-    for name in (f"{target}__base", f"{target}__changes"):
-        if spark.catalog.tableExists(name):
-            spark.catalog.refreshTable(name)
-    return spark.table(target)
+def current_table(
+    spark: SparkSession, snapshot: DataFrame, log: str, *, after: int | None = None, key: str = "member_id",
+    changed: Sequence[str] = MEMBER_CHANGED,
+) -> DataFrame:
+    """``snapshot`` with all events applied that the table ``log`` holds by now.
+
+    To keep reads short as the log grows, save this result as a table from time to time and go on
+    with it as the snapshot; ``after`` is then the greatest ``log_pos`` that it includes.
+    """
+    if not spark.catalog.tableExists(log):
+        return snapshot
+    spark.catalog.refreshTable(log)  # a stream writes from its own session
+    events = spark.table(log)
+    return apply_changes(snapshot, events if after is None else events.where(F.col("log_pos") > after), key, changed)

@@ -1,11 +1,12 @@
 import uuid
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tablesync.operators.catalog import table_info
 from tablesync.operators.changes import apply_changes
-from tablesync.streaming.changes import ChangeLogApplier, apply_change_stream, read_current
+from tablesync.streaming.changes import append_changes, append_to, current_table
 from tablesync.streaming.events import ExactlyOnceAppend, append_events, checkpoint_root, read_target
 
 from .conftest import rows
@@ -76,41 +77,33 @@ def test_an_unreadable_log_is_not_taken_for_a_new_batch(spark, db, tmp_path):
     assert read_target(spark, f"{db}.ev").count() == 0
 
 
-@pytest.mark.parametrize("fold_every", [0, 2])
-def test_change_stream_equals_batch(spark, db, tmp_path, fold_every):
+def test_change_stream_equals_batch_after_a_restart(spark, db, tmp_path):
     snap, log = make(11, members=20, events=150)
     snap_df, log_df = spark.createDataFrame(snap, SNAP), spark.createDataFrame(log, LOG)
     path = str(tmp_path / "log")
     _files(spark, log_df, "log_pos", path, chunks=5)
     stream = spark.readStream.schema(log_df.schema).option("maxFilesPerTrigger", 1).parquet(path)
-    target = f"{db}.members"
-    apply_change_stream(spark, snap_df, stream, target, f"{checkpoint_root(spark)}/{uuid.uuid4().hex}",
-                        fold_every=fold_every).awaitTermination()
-    assert rows(read_current(spark, target)) == rows(apply_changes(snap_df, log_df))
+    target, checkpoint = f"{db}.changes", f"{checkpoint_root(spark)}/{uuid.uuid4().hex}"
+    assert rows(current_table(spark, snap_df, target)) == rows(snap_df)
 
+    def stopping(batch, batch_id):
+        append_to(target)(batch, batch_id)
+        if batch_id == 2:
+            raise RuntimeError("stopped before the batch was recorded")
 
-class CrashAfter(ChangeLogApplier):
-    def __init__(self, *args, stop_at, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.stop_at = stop_at
+    with pytest.raises(StreamingQueryException):
+        append_changes(stream, target, checkpoint, write=stopping).awaitTermination()
+    append_changes(stream, target, checkpoint).awaitTermination()
+    assert spark.table(target).count() > len(log)  # the third batch is there twice
+    assert rows(current_table(spark, snap_df, target)) == rows(apply_changes(snap_df, log_df))
 
-    def __call__(self, batch, batch_id):
-        super().__call__(batch, batch_id)
-        if batch_id == self.stop_at:
-            raise RuntimeError("stopped after a fold")
 
-
-def test_change_stream_restart_after_fold(spark, db, tmp_path):
+def test_a_saved_current_table_becomes_the_snapshot(spark, db):
     snap, log = make(13, members=15, events=120)
     snap_df, log_df = spark.createDataFrame(snap, SNAP), spark.createDataFrame(log, LOG)
-    path = str(tmp_path / "log")
-    _files(spark, log_df, "log_pos", path, chunks=6)
-    stream = spark.readStream.schema(log_df.schema).option("maxFilesPerTrigger", 1).parquet(path)
-    target, ck = f"{db}.members", f"{checkpoint_root(spark)}/{uuid.uuid4().hex}"
-    crashing = CrashAfter(spark, snap_df, target, fold_every=2, stop_at=1)
-    try:
-        apply_change_stream(spark, snap_df, stream, target, ck, handler=crashing).awaitTermination()
-    except Exception:
-        pass
-    apply_change_stream(spark, snap_df, stream, target, ck, fold_every=2).awaitTermination()
-    assert rows(read_current(spark, target)) == rows(apply_changes(snap_df, log_df))
+    half = sorted(row[0] for row in log_df.select("log_pos").collect())[60]
+    append_to(f"{db}.changes")(log_df.where(F.col("log_pos") <= half), 0)
+    current_table(spark, snap_df, f"{db}.changes").write.saveAsTable(f"{db}.saved")
+    append_to(f"{db}.changes")(log_df, 1)  # the first half is delivered again
+    found = current_table(spark, spark.table(f"{db}.saved"), f"{db}.changes", after=half)
+    assert rows(found) == rows(apply_changes(snap_df, log_df))
