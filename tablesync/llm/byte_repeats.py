@@ -4,7 +4,8 @@ Windows are compared through the anchors of ``tablesync.llm.anchors``. A run of
 text occurs again is settled by counting. Of the other runs that share an anchor, one for each text
 is sent, with its text, to the task of the anchor, which merges Burrows-Wheeler transforms to find
 the repeated intervals (``tablesync.llm.suffixes``). Anchors with very many different texts around
-them would be too much for one task; their windows are counted one by one instead, by hash.
+them would be too much for one task; their windows are counted by hash instead, in short ranges first, and one by
+one where only a part of a range can be repeated.
 """
 
 from __future__ import annotations
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 from tablesync.llm.batches import append_columns
 from tablesync.llm.graphs import stored
 from tablesync.llm.suffixes import repeated_starts
-from tablesync.llm.windows import Windows, single_windows, window_runs
+from tablesync.llm.windows import Windows, single_windows, window_ranges, window_runs
 
 #: Bytes in an anchor block.
 BLOCK = 64
 #: Different texts around one anchor that one task compares: about as many as fill a collection.
 #: Anchors with more are spread over tasks.
 TOGETHER = 1500
+#: Windows in a range around such an anchor.
+RANGE = 16
 #: Bytes of text merged at once.
 COLLECTION = 1 << 20
 
@@ -90,15 +93,21 @@ def repeated_strings(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "doc_id", "start", "count", "anchor", (F.col("copies") > 1).alias("whole"), "contents",
         ((F.col("contents") > 1) & (F.col("first") == place)).alias("open")))
 
-    def chosen(condition: str) -> DataFrame:
-        runs_of = known.where(condition).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "anchor")).alias("parts"))
+    def chosen(parts: DataFrame) -> DataFrame:
+        runs_of = parts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "anchor")).alias("parts"))
         return texts.join(runs_of, "doc_id").select("doc_id", "text", "parts")
 
-    few = run_texts(chosen(f"open AND contents <= {TOGETHER}"), size).repartition("anchor").sortWithinPartitions("anchor")
-    single = stored(single_windows(chosen(f"open AND contents > {TOGETHER}"), windows))
+    few = run_texts(chosen(known.where(f"open AND contents <= {TOGETHER}")), size).repartition("anchor").sortWithinPartitions("anchor")
+    ranges = stored(window_ranges(chosen(known.where(f"open AND contents > {TOGETHER}")), windows, RANGE))
+    same = ranges.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    mixed = ranges.groupBy("anchor", "core").agg((F.min("content") < F.max("content")).alias("mixed"))
+    ranges = stored(ranges.join(same, ["anchor", "content"]).join(mixed, ["anchor", "core"]).where("copies > 1 OR mixed").select(
+        "doc_id", "start", "count", "anchor", (F.col("copies") > 1).alias("whole"), (F.col("mixed") & (F.col("first") == place)).alias("open")))
+    single = stored(single_windows(chosen(ranges.where("open")), windows))
     again = single.groupBy("anchor", "content").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "content")
     found = (
         known.where("whole").select("doc_id", "start", "count").unionByName(merged_runs(few, size))
+        .unionByName(ranges.where("whole").select("doc_id", "start", "count"))
         .unionByName(single.join(again, ["anchor", "content"]).select("doc_id", "start", F.lit(1).alias("count")))
     )
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("windows")).select(

@@ -74,7 +74,11 @@ def test_packing_cuts_each_document_into_powers_of_two(spark, texts):
     assert sorted(row.ids_crc32 for row in sums) == sorted(zlib.crc32(np.array(row.ids, "<u4").tobytes()) for row in rows)
 
 
-def test_byte_strings_that_occur_twice_go(spark, texts):
+@pytest.mark.parametrize("together", [byte_repeats.TOGETHER, 0])
+def test_byte_strings_that_occur_twice_go(spark, texts, together, monkeypatch):
+    monkeypatch.setattr(byte_repeats, "TOGETHER", together)  # 0: count all windows by hash
+    shared = texts[5][300:1000]
+    texts = [*texts, *(f"{'x' * at}{at} {shared[at * 7:]} {at}" for at in range(20))]
     docs = frame(spark, texts)
     rows = byte_repeats.without_strings(docs, byte_repeats.repeated_strings(docs, size=400)).collect()
     seen = {}
