@@ -120,9 +120,11 @@ def without_stored(rows: DataFrame, target: str, date_column: str, key: str) ->
     so the batch's dates are registered first. Only their partitions are read, and only the key.
     """
     spark = rows.sparkSession
-    register_batch_partitions(spark, target, rows)
+    dates = rows.select(date_column).distinct()
+    found = dates.collect()  # a row per day
+    register_batch_partitions(spark, target, spark.createDataFrame(found, dates.schema))
     spark.catalog.refreshTable(target)
-    days = [row[0] for row in rows.select(date_column).distinct().toLocalIterator()]
+    days = [row[0] for row in found]
     touched = F.col(date_column).isin([day for day in days if day is not None])
     touched = touched | F.col(date_column).isNull() if None in days else touched
     stored = spark.table(target).where(touched).select(F.col(date_column).alias("_date"), F.col(key).alias("_key"))
@@ -175,7 +177,7 @@ def backfill_dates(
     staging = stage_batch(conform(exploded, info.schema), target)
     staged = spark.table(staging)
     with partition_overwrite(spark, "dynamic"):
-        staged.select(*info.schema.names).write.insertInto(target, overwrite=True)
+        spread_by_keys(staged.select(*info.schema.names), info.partition_columns).write.insertInto(target, overwrite=True)
     written = {r[0] for r in staged.select(date_column).distinct().collect()}
     empty = [(lo + _dt.timedelta(days=i)).isoformat() for i in range((hi - lo).days + 1)]
     empty = [d for d in empty if d not in written]

@@ -84,3 +84,11 @@ def test_merged_rows_are_written_once(spark, db, monkeypatch, parts):
     if parts:
         assert merged.where("id = 5").select("_metadata.file_path").first()[0] == quiet
         assert "mall=B" not in [row[0] for row in spark.sql(f"SHOW PARTITIONS {db}.m").collect()]
+
+
+def test_a_backfill_writes_few_files_per_date(spark, db):
+    events = spark.range(400).selectExpr("id", "timestamp_ntz'2026-03-01 10:00:00' + make_dt_interval(int(id % 3)) AS create_time").repartition(8)
+    create_table(events.limit(0).selectExpr("*", "'' AS load_date"), f"{db}.days", ["load_date"])
+    loads.backfill_dates(spark, events, f"{db}.days", "2026-03-01", "2026-03-03")
+    files = spark.table(f"{db}.days").withColumn("file", F.input_file_name()).groupBy("load_date").agg(F.countDistinct("file"), F.count("*"))
+    assert sorted(map(tuple, files.collect())) == [("2026-03-01", 1, 134), ("2026-03-02", 1, 267), ("2026-03-03", 1, 400)]
