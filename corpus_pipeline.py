@@ -30,12 +30,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
     keyed = docs.withColumn("_key", key)
     groups = simhash.near_duplicates(keyed, doc_id="_key", words=3)
-    first = stored(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_key")).agg(F.count("*").alias("n")))
-    single = keyed.join(first.where("n = 1"), "_key", "left_semi")
-    # Repeated rows are few; stored on their own, they are sent to the documents without a shuffle.
-    repeated = keyed.join(stored(first.where("n > 1").select("_key")), "_key", "left_semi")
-    chosen = repeated.groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
-    return single.select(*docs.columns).unionByName(chosen)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
+    chosen = keyed.join(first.hint("merge"), "_key", "left_semi")
+    return chosen.groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
 
 
 def with_row_ids(docs: DataFrame) -> DataFrame:

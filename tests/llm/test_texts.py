@@ -130,6 +130,14 @@ def test_simhash_groups_match_comparing_all_pairs(spark, texts):
     assert {row.doc_id: row.component_id for row in rows} == group
 
 
+def test_near_copies_are_joined_without_sending_tables_whole(spark, texts, capsys):
+    rows = frame(spark, texts)
+    rows.select(F.hash("text").cast("long").alias("print")).distinct().transform(simhash.links_within_two_bits).explain()
+    simhash.near_duplicates(rows).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_fingerprints_within_two_bits_share_a_key():
     random.seed(2)
     patterns = simhash.golay_patterns()
