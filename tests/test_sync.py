@@ -181,6 +181,15 @@ def test_drop_and_register_partitions(spark, db):
     assert rows(spark.table(f"{db}.e")) == rows(some)
 
 
+def test_batch_partitions_can_be_registered_elsewhere(spark, db):
+    df = spark.createDataFrame([(1, "a"), (2, "o'k"), (3, None)], "id int, p string")
+    create_table(df.limit(0), f"{db}.e", ["p"])
+    folder = f"{spark.conf.get('spark.checkpoint.dir')}/it's {db}"
+    df.select("id").coalesce(1).write.parquet(folder)
+    assert partitions.register_batch_partitions(spark, f"{db}.e", df, folder) == 3
+    assert spark.table(f"{db}.e").count() == 9
+
+
 def test_failed_read_on_a_new_date_leaves_target(spark, db):
     sp = spec("date_columns", ["region"], "load_date")
     run(spark, db, batch(spark, A), sp, D1)
