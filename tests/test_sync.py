@@ -153,6 +153,34 @@ def test_create_refuses_existing(spark, db):
     assert rows(spark.table(f"{db}.people")) == rows(batch(spark, A))
 
 
+def test_a_failed_create_leaves_no_table(spark, db):
+    bad = batch(spark, A).withColumn("id", F.when(F.col("id") == 2, F.raise_error(F.lit("lost"))).otherwise(F.col("id")))
+    with pytest.raises(Exception):
+        create_table(bad, f"{db}.people", ["region"])
+    assert not spark.catalog.tableExists(f"{db}.people")
+    create_table(batch(spark, A), f"{db}.people", ["region"])
+    assert spark.table(f"{db}.people").count() == 3
+
+
+def test_many_small_partitions_are_written_by_several_tasks(spark, db):
+    text = F.concat(*[F.sha2(F.concat("id", F.lit(f"-{i}")), 256) for i in range(100)])
+    create_table(spark.range(40).select("id", text.alias("text"), F.col("id").alias("p")), f"{db}.t", ["p"])
+    files = [os.path.basename(f) for f in spark.table(f"{db}.t").inputFiles()]
+    assert len(files) == 40
+    assert len({name.split("-")[1] for name in files}) > 1
+
+
+def test_written_rows_are_counted_without_reading_them_back(spark, db, monkeypatch):
+    read_back = []
+    count = type(spark.range(1)).count
+    monkeypatch.setattr(type(spark.range(1)), "count", lambda df: (read_back.extend(df.inputFiles()), count(df))[1])
+    sp = spec("date_columns", ["region"], "load_date")
+    for day, data in ((D1, A), (D2, B)):
+        result = run(spark, db, batch(spark, data), sp, day, with_counts=True)
+        assert (result.rows_written, result.partitions_written) == (3, 3)
+    assert not read_back
+
+
 AWKWARD = ["a:b", "a/b", "a=b", "5%", "o'k", "a b", "中", "", None]
 
 
