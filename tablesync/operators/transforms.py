@@ -108,14 +108,15 @@ def cap_files(df: DataFrame, max_files: int, keys: Sequence[str] = ()) -> DataFr
     Rows are hash-partitioned on the keys plus a deterministic salt of ``max_files``
     values, so each directory is written by at most that many tasks while the scan
     upstream keeps its own parallelism (unlike ``coalesce``). The salt hashes the
-    whole row, so a retried task gets the same rows.
+    whole row, so a retried task gets the same rows. Without keys the rows' own hash deals
+    them out evenly; the few values of a salt could all fall to one task.
     """
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max_files))
     cols = resolve_columns(df, keys) if keys else []
     if not cols:
-        return df.repartition(max_files, salt)
+        return df.repartition(max_files, *[F.col(c) for c in df.columns])
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max_files))
     return df.repartition(*[F.col(c) for c in cols], salt)
 
 

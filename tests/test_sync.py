@@ -7,6 +7,7 @@ from tablesync.operators import partitions
 from tablesync.operators.jobs import JobSpec
 from tablesync.operators.sync import SchemaDriftError, sync_table
 from tablesync.operators.tables import TableExistsError, create_table
+from tablesync.operators.transforms import cap_files
 
 from .conftest import rows
 
@@ -170,6 +171,12 @@ def test_many_small_partitions_are_written_by_several_tasks(spark, db):
     assert len({name.split("-")[1] for name in files}) > 1
 
 
+def test_capped_files_share_the_rows_evenly(spark, db):
+    create_table(cap_files(spark.range(1000), 2), f"{db}.t", rebalance=False)
+    sizes = [r["count"] for r in spark.table(f"{db}.t").groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) == 2 and min(sizes) > 400
+
+
 def test_written_rows_are_counted_without_reading_them_back(spark, db, monkeypatch):
     read_back = []
     count = type(spark.range(1)).count
