@@ -236,6 +236,7 @@ def test_failed_read_on_a_new_date_leaves_target(spark, db):
     assert rows(spark.table(f"{db}.people")) == before
     assert shown_partitions(spark, f"{db}.people") == parts
     assert spark.table(f"{db}.ledger").count() == 3
+    assert not [t for t in spark.catalog.listTables(db) if t.name.startswith("tablesync_batch_")]
     result = run(spark, db, batch(spark, B), sp, D2, with_counts=True)
     assert (result.rows_written, result.partitions_written) == (3, 3)
     assert not [t for t in spark.catalog.listTables(db) if "__staging_" in t.name]
