@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablesync.llm import bpe, byte_repeats, graphs, licenses, packing, simhash, spotsigs, suffixes, toxicity, word_repeats
+from tablesync.llm import bpe, byte_repeats, graphs, licenses, memo, packing, simhash, spotsigs, suffixes, toxicity, word_repeats
 from tablesync.llm.license_texts import APACHE, BSD, GNU, MIT, TEMPLATES
 
 SCHEMA = "doc_id long, text string, ids string, spans int, Kept string, n_words string"
@@ -138,6 +139,30 @@ def test_near_copies_are_joined_without_sending_tables_whole(spark, texts, capsy
     assert "SortMergeJoin" in plans and "Broadcast" not in plans
 
 
+def test_fingerprints_need_little_memory_beyond_the_texts():
+    texts = [" ".join(f"w{at * row % 9973}" for at in range(500)) for row in range(1, 401)] + ["long text " * 50_000]
+    tracemalloc.start()
+    simhash.fingerprints(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20
+
+
+def test_words_met_once_are_forgotten_first():
+    encoded = []
+
+    def encode(chunks):
+        encoded.extend(chunks)
+        return [chunk.encode() for chunk in chunks]
+
+    known = memo.ChunkMemo(encode, str.split, most=1000, rare=20)
+    for at in range(50):
+        text = " ".join(["often", *(f"rare{at}x{k}" for k in range(10))])
+        assert known.ids([text]) == [text.replace(" ", "").encode()]
+        assert len(known.known) <= 1 + 20 + 10
+    assert encoded.count("often") == 1
+
+
 def test_fingerprints_within_two_bits_share_a_key():
     random.seed(2)
     patterns = simhash.golay_patterns()
