@@ -104,6 +104,18 @@ def test_merged_transforms_find_all_repeats():
         assert found.tolist() == [len(part) - at >= 80 and seen.count(part[at : at + 80]) > 1 for at in range(len(part))]
 
 
+def test_merging_takes_little_memory():
+    random.seed(2)
+    base = random.randbytes(2000)
+    parts = [base[at : at + 700] for at in random.choices(range(1300), k=1000)]
+    tracemalloc.start()
+    found = suffixes.repeated_starts(parts, 400)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(map(np.count_nonzero, found)) > 300_000
+    assert peak < 60 * 700 * len(parts)
+
+
 def test_passages_of_earlier_documents_go(spark, texts):
     docs = frame(spark, texts)
     rows = word_repeats.without_passages(docs, word_repeats.repeated_passages(docs, window=50)).orderBy("doc_id").collect()
